@@ -299,3 +299,26 @@ def perceptron_experiment(spark: SparkSession, csv_path: str, out_dir: str) -> D
     preds = est.predict(model, test, ["label"])
     report = cm.report(cm.cells(preds))
     return spark.read.parquet(write_table(report, f"{out_dir}/report"))
+
+
+def perceptron_parts(spark: SparkSession, csv_path: str, out_dir: str):
+    """``(model, train rows, test rows)`` of the perceptron preset on CSV files."""
+    preset = PRESETS["perceptron"]
+    prepared = prepared_csv_examples(spark, csv_path, out_dir, seed=preset.seed)
+    train = prepared.where(F.col("u") < preset.train_share)
+    test = prepared.where(F.col("u") >= preset.train_share)
+    return fit_perceptron_model(train), train, test
+
+
+def perceptron_weights(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """All weights and biases of the fitted 5-5-4-3 network, and the iterations run."""
+    model, _, _ = perceptron_parts(spark, csv_path, out_dir)
+    weights = [float(w) for w in model.weights]
+    iterations = int(model.summary().totalIterations) if model.hasSummary else None
+    return spark.createDataFrame([(weights, iterations)], "weights array<double>, iterations int")
+
+
+def perceptron_score_table(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Test rows with the network's raw outputs, class probabilities and predicted class."""
+    model, _, test = perceptron_parts(spark, csv_path, out_dir)
+    return est.score_columns(model, test.select("features", "label"), ["features", "label"])

@@ -4,14 +4,17 @@ which is fine for checking on small tables.  Each constant computes the report
 of the same name over views ``readings`` and ``scorer_outputs``.
 """
 
-# Logged outputs labeled from the current reading rows (latest received_at,
-# exact repeats once, conflicting readings skipped; labels 0/1 only), each
-# score_id once.
-LABELED_OUTPUTS_CTE = """
+# Current reading rows: latest received_at, exact repeats once, readings whose
+# latest rows differ skipped.  Logged outputs are labeled from them (labels 0/1
+# only), each score_id once.
+CURRENT_READINGS_CTE = """
 WITH dr AS (SELECT DISTINCT * FROM readings),
 mx AS (SELECT *, max(received_at) OVER (PARTITION BY reading_id) AS _mx FROM dr),
 lt AS (SELECT * EXCLUDE (_mx) FROM mx WHERE received_at = _mx),
-cur AS (SELECT * FROM lt QUALIFY count(*) OVER (PARTITION BY reading_id) = 1),
+cur AS (SELECT * FROM lt QUALIFY count(*) OVER (PARTITION BY reading_id) = 1)
+"""
+
+LABELED_OUTPUTS_CTE = CURRENT_READINGS_CTE + """,
 lab AS (SELECT reading_id, machine_id, label FROM cur WHERE label IN (0, 1)),
 so AS (SELECT * FROM scorer_outputs QUALIFY row_number() OVER (PARTITION BY score_id) = 1),
 j AS (SELECT so.score_id, so.reading_id, so.scorer, so.score, so.prediction, lab.machine_id, lab.label
