@@ -31,8 +31,19 @@ CSV_NUMBER_PATTERN = r"^\s*([+-]?(?:(?i:nan|inf|infinity)|" + _DECIMAL + r"))\s*
 
 
 def _parse(field: Column, pattern: str) -> Column:
-    token = F.regexp_extract(field, pattern, 1)
-    return F.when(token != F.lit(""), token.try_cast("double"))
+    """``try_cast`` with the dialect's grammar enforced where the cast is looser.
+
+    Spark's string-to-double cast runs Java's parser (padding up to U+0020
+    trimmed, d/f suffixes accepted) and then also takes ``inf`` / ``nan`` in any
+    case; Java also reads hexadecimal floats.  So a finite result without an
+    ``x`` is always a decimal literal, and only the rare non-finite results need
+    the full pattern.  The common path is one cast and a character search, with
+    no regular expression.
+    """
+    x = field.try_cast("double")
+    decimal = ~(field.contains("x") | field.contains("X"))
+    ok = (is_finite(x) & decimal) | field.rlike(pattern)
+    return F.when(x.isNotNull() & ok, x)
 
 
 def java_double(field: Column) -> Column:
@@ -45,6 +56,11 @@ def csv_double(field: Column) -> Column:
     return _parse(field, CSV_NUMBER_PATTERN)
 
 
+def parse_columns(df, sources: dict[str, Column], pattern: str = JAVA_NUMBER_PATTERN):
+    """Add one double column per entry of ``sources`` (name -> text expression)."""
+    return df.select("*", *[_parse(src, pattern).alias(name) for name, src in sources.items()])
+
+
 def is_finite(x: Column) -> Column:
     """True when ``x`` is neither NaN nor infinite (Spark orders NaN above +inf)."""
     return F.abs(x) < F.lit(float("inf"))

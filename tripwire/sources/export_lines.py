@@ -2,9 +2,9 @@
 
 An export line is ``f0,f1,f2,f3,f4,label`` with nothing else implied: no header,
 no quoting (a quote is an ordinary character), and fields past the sixth are
-ignored.  Parsing is one projection of JVM expressions over the ``value`` column
-(``split``, ``get``, a regular expression and ``try_cast``), so it runs inside
-whole-stage codegen and streams through the scan without any shuffle.
+ignored.  Parsing is one JVM expression over the ``value`` column (``split``,
+``try_cast`` and array functions), so it streams through the scan without any
+shuffle or Python.
 
 Every line gets a ``reason``: null when it loads, otherwise the first rule it
 breaks.  Callers route null-reason rows to the examples table and the others to
@@ -27,54 +27,73 @@ NOT_A_NUMBER = "field {i} is not a number"
 BAD_LABEL = "label is not 0 or 1"
 NOT_FINITE = "feature is NaN or infinite"
 NEGATIVE = "feature is negative"
-OTHER_GROUP = "file outside the requested group"
 
 
-def parse_fields(value: Column) -> tuple[Column, list[Column]]:
-    """``(field count, [field 0 .. field 5 as doubles or null])``."""
-    fields = F.split(value, ",", -1)
-    return F.size(fields), [java_double(F.get(fields, i)) for i in range(N_FIELDS)]
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
+    A higher-order function over a one-element array binds the value like a
+    ``let``.  However often ``body`` refers to it, and however far the optimizer
+    pushes a filter on the result towards the scan, the value is computed once
+    per evaluation instead of once per reference (work inside ``CASE``
+    branches is never shared otherwise).
+    """
+    return F.get(F.transform(F.array(value), body), 0)
 
-def parsed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``features``, ``label`` and ``parse_error`` (null when all six fields are numbers)."""
-    n_fields, xs = parse_fields(F.col(value_col))
-    reason = F.when(n_fields < N_FIELDS, F.lit(FEW_FIELDS))
-    for i, x in enumerate(xs):
-        reason = reason.when(x.isNull(), F.lit(NOT_A_NUMBER.format(i=i)))
-    return lines.select(
-        "*",
-        F.array(*xs[:N_FEATURES]).alias("features"),
-        xs[N_FEATURES].alias("label"),
-        reason.alias("parse_error"),
-    )
 
+def _any(columns: list[Column]) -> Column:
+    out = columns[0]
+    for c in columns[1:]:
+        out = out | c
+    return out
 
-def with_reason(
-    parsed: DataFrame, *, finite: bool = False, non_negative: bool = False
-) -> DataFrame:
-    """Add ``reason``: the parse error, else the first validation rule broken.
 
-    The label must be 0 or 1; ``finite`` also rejects NaN and infinite features and
-    ``non_negative`` negative ones (multinomial naive Bayes needs counts-like data).
+def checked_line(
+    value: Column, *, labels: bool = True, finite: bool = False, non_negative: bool = False
+) -> Column:
+    """``struct(features, label, parse_error, reason)`` of one export line.
+
+    ``parse_error`` is null when the line has six numeric fields; ``reason`` is
+    null when it also passes validation: a 0/1 label (``labels``), finite
+    features (``finite``), non-negative features (``non_negative``).
     """
-    feats = [F.get(F.col("features"), i) for i in range(N_FEATURES)]
-    reason = F.when(F.col("parse_error").isNotNull(), F.col("parse_error")).when(
-        ~F.col("label").isin(0.0, 1.0), F.lit(BAD_LABEL)
-    )
-    if finite:
-        cond = None
-        for x in feats:
-            c = ~is_finite(x)
-            cond = c if cond is None else cond | c
-        reason = reason.when(cond, F.lit(NOT_FINITE))
-    if non_negative:
-        cond = None
-        for x in feats:
-            c = x < F.lit(0.0)
-            cond = c if cond is None else cond | c
-        reason = reason.when(cond, F.lit(NEGATIVE))
-    return parsed.withColumn("reason", reason)
+
+    def with_fields(fs: Column) -> Column:
+        parsed = F.transform(
+            F.sequence(F.lit(0), F.lit(N_FIELDS - 1)), lambda i: java_double(F.get(fs, i))
+        )
+
+        def outcome(xs: Column) -> Column:
+            feats = [F.get(xs, i) for i in range(N_FEATURES)]
+            label = F.get(xs, N_FEATURES)
+            parse_error = F.when(F.size(fs) < N_FIELDS, F.lit(FEW_FIELDS))
+            for i in range(N_FIELDS):
+                parse_error = parse_error.when(
+                    F.get(xs, i).isNull(), F.lit(NOT_A_NUMBER.format(i=i))
+                )
+            reason = F.when(parse_error.isNotNull(), parse_error)
+            if labels:
+                reason = reason.when(~label.isin(0.0, 1.0), F.lit(BAD_LABEL))
+            if finite:
+                reason = reason.when(_any([~is_finite(x) for x in feats]), F.lit(NOT_FINITE))
+            if non_negative:
+                reason = reason.when(_any([x < F.lit(0.0) for x in feats]), F.lit(NEGATIVE))
+            return F.struct(
+                F.slice(xs, 1, N_FEATURES).alias("features"),
+                label.alias("label"),
+                parse_error.alias("parse_error"),
+                reason.alias("reason"),
+            )
+
+        return _let(parsed, outcome)
+
+    return _let(F.split(value, ",", -1), with_fields)
+
+
+def parsed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``features``, ``label`` and ``parse_error`` (null when all six fields are numbers)."""
+    out = lines.withColumn("_chk", checked_line(F.col(value_col), labels=False))
+    return out.select(*lines.columns, "_chk.features", "_chk.label", "_chk.parse_error")
 
 
 def validated_lines(
@@ -87,14 +106,15 @@ def validated_lines(
     """Parsed and validated lines of one file group, one row per input line.
 
     Columns: the input columns, ``features``, ``label`` and ``reason`` (null when
-    the line loads).  Lines of other file groups are filtered out before parsing,
-    and that filter reaches the Parquet scan.
+    the line loads: six numbers, label 0 or 1, and optionally finite or
+    non-negative features).  Lines of other file groups are filtered out before
+    parsing, and that filter reaches the Parquet scan.
     """
     if file_prefix is not None:
         lines = lines.where(F.col("file_name").startswith(file_prefix))
-    return with_reason(parsed_lines(lines), finite=finite, non_negative=non_negative).drop(
-        "parse_error"
-    )
+    chk = checked_line(F.col("value"), finite=finite, non_negative=non_negative)
+    out = lines.withColumn("_chk", chk)
+    return out.select(*lines.columns, "_chk.features", "_chk.label", "_chk.reason")
 
 
 def loaded(validated: DataFrame) -> DataFrame:

@@ -13,7 +13,30 @@ STORED_MODELS = "stored_models"
 
 SENSOR_COLUMNS = ["temperature", "vibration", "pressure", "speed", "current"]
 
+# Row identifier of each table; spreading a table by it keeps rows of one key
+# together (readings by reading, so the current-row shuffle can reuse it).
+ROW_KEYS = {
+    READINGS: "reading_id",
+    READING_LINES: "line_id",
+    LIBSVM_LINES: "line_id",
+    SCORER_OUTPUTS: "score_id",
+}
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<tables_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters.
+
+    A table stored as fewer splits than the cluster has task slots (one large
+    row group, a handful of files) would run every parse, join and fit that
+    follows in a few tasks.  Such a table is hash-partitioned by its row key
+    to the default parallelism; a table that already splits finely is left
+    alone, so large inputs never pay an extra shuffle.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    key = ROW_KEYS.get(name)
+    if key is None:
+        return df
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    return df
