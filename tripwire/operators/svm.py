@@ -19,6 +19,7 @@ the fit and released afterwards.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.functions.vectors import dot_literal
+from tripwire.workspace import cut_lineage
 
 
 @dataclass
@@ -46,6 +48,7 @@ def fit_svm(
     n_features: int = 5,
     features: str = "features",
     label: str = "label",
+    rows_per_partition: int = 1_000_000,
 ) -> SvmFit:
     """Fit the SVM on ``features array<double>, label 0/1`` rows.
 
@@ -54,11 +57,10 @@ def fit_svm(
     """
     xs = [F.get(F.col(features), j).alias(f"x{j}") for j in range(n_features)]
     rows = examples.select(*xs, (F.col(label) * 2.0 - 1.0).alias("y"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows, n = _cached_compact(rows, rows_per_partition)
     spark = examples.sparkSession
     adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
     try:
-        n = rows.count()
         w = [0.0] * n_features
         trace: list[tuple[int, list[float], float, float]] = []
         if n == 0:
@@ -67,10 +69,12 @@ def fit_svm(
         # execution would only add a stage boundary to every one of up to a
         # thousand short jobs.
         spark.conf.set("spark.sql.adaptive.enabled", "false")
+        view = f"svm_rows_{uuid.uuid4().hex}"
+        rows.createOrReplaceTempView(view)
         t = 0
         while t < cap:
             t += 1
-            res = rows.agg(*_gradient_sums(w)).first()
+            res = spark.sql(_gradient_query(view, w)).collect()[0]
             g = [(res[f"g{j}"] or 0.0) / n for j in range(n_features)]
             eta = step / math.sqrt(t)
             new = [wj * (1.0 - reg * eta) - eta * gj for wj, gj in zip(w, g)]
@@ -80,28 +84,50 @@ def fit_svm(
             w = new
             if t > 1 and diff < tol * max(norm, 1.0):
                 break
+        spark.catalog.dropTempView(view)
         return SvmFit(w, t, n, trace)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         rows.unpersist()
 
 
+def _cached_compact(rows: DataFrame, rows_per_partition: int) -> tuple[DataFrame, int]:
+    """Checkpoint the training rows, then cache them in about ``n / rows_per_partition`` partitions.
+
+    The reliable checkpoint (in the shared checkpoint folder) cuts the lineage:
+    every iteration then plans against a two-node plan instead of the whole
+    parsing pipeline, and a lost executor costs a re-read of checkpoint files,
+    not a re-parse of the source.  Every iteration is a job over the cached
+    rows, so its fixed cost grows with the number of tasks: small inputs are
+    packed into few partitions, large ones keep one task per
+    ``rows_per_partition`` rows.
+    """
+    checkpointed = cut_lineage(rows)
+    n = checkpointed.count()
+    wanted = max(1, math.ceil(n / rows_per_partition))
+    if wanted < checkpointed.rdd.getNumPartitions():
+        checkpointed = checkpointed.coalesce(wanted)
+    cached = checkpointed.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached, n
+
+
 def _sql_double(v: float) -> str:
     return f"{v!r}D" if math.isfinite(v) else f"CAST('{v}' AS DOUBLE)"
 
 
-def _gradient_sums(w: list[float]) -> list:
-    """Aggregate columns ``g0 .. g{d-1}`` (hinge subgradient sums) and ``h`` (hinge rows).
+def _gradient_query(view: str, w: list[float]) -> str:
+    """One aggregate over the training rows: hinge subgradient sums ``g0 ..`` and hinge count ``h``.
 
-    Written as SQL text so each iteration costs one expression parse on the JVM
-    instead of dozens of Python-to-JVM calls to assemble column objects.
+    Sent as SQL text so an iteration costs one parse on the JVM instead of many
+    Python-to-JVM calls assembling column objects; across up to a thousand
+    iterations that fixed cost dominates on small inputs.
     """
     dot = " + ".join(f"x{j} * {_sql_double(wj)}" for j, wj in enumerate(w))
     hinge = f"(y * ({dot}) < 1.0D)"
-    cols = [F.expr(f"sum(CASE WHEN {hinge} THEN -y * x{j} ELSE 0.0D END)").alias(f"g{j}")
-            for j in range(len(w))]
-    cols.append(F.expr(f"count_if({hinge})").alias("h"))
-    return cols
+    sums = ", ".join(f"sum(CASE WHEN {hinge} THEN -y * x{j} ELSE 0.0D END) AS g{j}"
+                     for j in range(len(w)))
+    return f"SELECT {sums}, count_if({hinge}) AS h FROM {view}"
 
 
 def margins(df: DataFrame, weights: list[float], features: str = "features") -> DataFrame:
