@@ -32,7 +32,11 @@ def labeled_outputs(scorer_outputs: DataFrame, readings: DataFrame) -> DataFrame
     labels = current_labels(readings)
     logged = scorer_outputs.select("score_id", "reading_id", "scorer", "score", "prediction")
     joined = logged.join(labels, on="reading_id", how="inner")
-    return joined.dropDuplicates(["reading_id", "score_id"])
+    # Rows sharing a score_id are exact copies, so deduplicating whole rows keeps
+    # one per score_id; grouping on every column is a hash aggregate (the
+    # first() values of a keyed deduplication would force a sort), and the rows
+    # are already clustered by reading_id after the join.
+    return joined.dropDuplicates()
 
 
 def scored_rows(labeled: DataFrame) -> DataFrame:
