@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, data_dir, duck
 from tripwire.plans import export_jobs as xj
 from tripwire.plans import export_sql as xs
 from tripwire.plans import model_jobs as mj
@@ -37,8 +37,10 @@ CHECKED = [
 
 
 @pytest.mark.parametrize("job,sql", CHECKED, ids=[c[0].__name__ for c in CHECKED])
-def test_matches_sql(spark, small_dir, job, sql):
-    got = job(spark, small_dir)
-    want = duck(small_dir).sql(sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_sql(spark, scale, job, sql):
+    tables_dir = data_dir(scale)
+    got = job(spark, tables_dir)
+    want = duck(tables_dir).sql(sql)
     assert got.columns == list(want.columns)
     assert_same_rows(got.collect(), want.fetchall())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, data_dir, duck
 from tripwire.plans import scorer_jobs as sj
 from tripwire.plans import scorer_sql as sq
 
@@ -31,8 +31,10 @@ CHECKED = [
 
 
 @pytest.mark.parametrize("name,sql", CHECKED, ids=[c[0] for c in CHECKED])
-def test_matches_sql(spark, small_dir, name, sql):
-    got = getattr(sj, name)(spark, small_dir)
-    want = duck(small_dir).sql(sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_sql(spark, scale, name, sql):
+    tables_dir = data_dir(scale)
+    got = getattr(sj, name)(spark, tables_dir)
+    want = duck(tables_dir).sql(sql)
     assert got.columns == list(want.columns)
     assert_same_rows(got.collect(), want.fetchall())

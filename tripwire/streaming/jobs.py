@@ -12,6 +12,13 @@ the id) together with its event time, under a watermark.  State for a key is
 kept until the watermark passes its event time, so state stays bounded by the
 watermark delay instead of growing with the whole history, while every copy
 arriving within the delay is still recognised.
+
+The event time of a reading is ``received_at``, the moment it arrived, so files
+land in (nearly) ``received_at`` order and the watermark only has to absorb the
+disorder between files of neighbouring batches.  A file that lands more than
+the delay behind the newest arrival would be treated as late and dropped:
+choose ``delay`` above the worst landing lag.  (Readings that were *read* hours
+or weeks before they arrived are not late in this sense.)
 """
 
 from __future__ import annotations
