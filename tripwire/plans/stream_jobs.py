@@ -15,7 +15,7 @@ from tripwire.operators import linear_models as lm
 from tripwire.sources import tables
 from tripwire.sources.readings import READING_COLUMNS, current_and_conflicts
 from tripwire.streaming import jobs as sj
-from tripwire.workspace import table_path, write_table
+from tripwire.workspace import source_key, table_path, write_table
 
 
 def table_files(tables_dir: str, name: str) -> str:
@@ -25,14 +25,14 @@ def table_files(tables_dir: str, name: str) -> str:
 
 def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuously ingest delivered readings, dropping exact re-deliveries."""
-    paths = sj.StreamPaths.under(table_path(spark, "streams", "readings_examples"))
+    paths = sj.StreamPaths.under(table_path(spark, "streams", source_key(tables_dir), "readings_examples"))
     sj.ingest_readings(sj.file_stream(spark, table_files(tables_dir, tables.READINGS)), paths)
     return spark.read.parquet(paths.output)
 
 
 def stream_ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuously load export lines with the batch validation and quarantine."""
-    paths = sj.StreamPaths.under(table_path(spark, "streams", "line_examples"))
+    paths = sj.StreamPaths.under(table_path(spark, "streams", source_key(tables_dir), "line_examples"))
     sj.ingest_lines(sj.file_stream(spark, table_files(tables_dir, tables.READING_LINES)), paths)
     return spark.read.parquet(paths.output).where(F.col("outcome") == "loaded").select(
         "line_id", "file_name", "line_no", "features", "label"
@@ -44,14 +44,14 @@ def stream_score_readings(
 ) -> DataFrame:
     """Score delivered readings with a stored linear model as they arrive."""
     model = lm.load_stored_model(tables.table(spark, tables_dir, tables.STORED_MODELS), model_id)
-    paths = sj.StreamPaths.under(table_path(spark, "streams", f"scores_{model_id}"))
+    paths = sj.StreamPaths.under(table_path(spark, "streams", source_key(tables_dir), f"scores_{model_id}"))
     sj.score_readings(sj.file_stream(spark, table_files(tables_dir, tables.READINGS)), model, paths)
     return spark.read.parquet(paths.output)
 
 
 def stream_confusion_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running confusion cells per scorer as logged predictions stream in."""
-    root = table_path(spark, "streams", "confusion_cells")
+    root = table_path(spark, "streams", source_key(tables_dir), "confusion_cells")
     labels_path = write_table(
         sj.static_labels(tables.table(spark, tables_dir, tables.READINGS)), f"{root}/labels"
     )
@@ -121,6 +121,6 @@ def read_store(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
 
 def upsert_current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the delivered readings into the current-readings table and return it."""
-    store = table_path(spark, "current_readings")
+    store = table_path(spark, "current_readings", source_key(tables_dir))
     current, _ = merge_current_readings(spark, tables.table(spark, tables_dir, tables.READINGS), store)
     return current

@@ -13,6 +13,7 @@ without setup.  On a cluster the job refuses to guess a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,15 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def source_key(location: str) -> str:
+    """Short stable name for an input location.
+
+    Stateful jobs (stream checkpoints, merge stores) keep their state per
+    source, so two sources never resume each other's progress.
+    """
+    return hashlib.sha1(location.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     ckpt = _checkpoint_dir(spark)
     if not ckpt:
