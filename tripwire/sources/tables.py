@@ -13,13 +13,14 @@ STORED_MODELS = "stored_models"
 
 SENSOR_COLUMNS = ["temperature", "vibration", "pressure", "speed", "current"]
 
-# Row identifier of each table; spreading a table by it keeps rows of one key
-# together (readings by reading, so the current-row shuffle can reuse it).
+# Key each table is spread by when it is read as too few splits: the key its
+# first shuffle uses, so that shuffle is reused instead of repeated (readings and
+# logged scores by reading, export lines by line).
 ROW_KEYS = {
     READINGS: "reading_id",
     READING_LINES: "line_id",
     LIBSVM_LINES: "line_id",
-    SCORER_OUTPUTS: "score_id",
+    SCORER_OUTPUTS: "reading_id",
 }
 
 
