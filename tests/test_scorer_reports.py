@@ -38,3 +38,38 @@ def test_matches_sql(spark, scale, name, sql):
     want = duck(tables_dir).sql(sql)
     assert got.columns == list(want.columns)
     assert_same_rows(got.collect(), want.fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_roc_area_within_bound(spark, scale):
+    tables_dir = data_dir(scale)
+    exact = {r["scorer"]: r for r in sj.curve_areas(spark, tables_dir).collect()}
+    counts = {r["scorer"]: (r["n_pos"], r["n_neg"]) for r in sj.evaluate_logged_scores(spark, tables_dir).collect()}
+    for r in sj.roc_area_approx(spark, tables_dir).collect():
+        pos, neg = counts[r["scorer"]]
+        assert r["n_rows"] == pos + neg
+        bound = -(-r["n_rows"] // 1000) / (2 * max(pos, neg))
+        assert abs(r["area_under_roc"] - exact[r["scorer"]]["area_under_roc"]) <= bound + 1e-12
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_quantiles_within_rank_bound(spark, scale):
+    import math
+
+    tables_dir = data_dir(scale)
+    scores = duck(tables_dir).sql(
+        "SELECT scorer, list(score ORDER BY score) AS s FROM "
+        "(SELECT * FROM scorer_outputs QUALIFY row_number() OVER (PARTITION BY score_id) = 1) "
+        "WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY scorer"
+    ).fetchall()
+    by_scorer = {name: s for name, s in scores}
+    got = sj.score_quantiles_approx(spark, tables_dir).orderBy("scorer", "q").collect()
+    last = {}
+    for r in got:
+        s = by_scorer[r["scorer"]]
+        n = len(s)
+        target = math.ceil(r["q"] * n)
+        ranks = [i + 1 for i, v in enumerate(s) if v == r["value"]]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.001 * n
+        assert r["value"] >= last.get(r["scorer"], -math.inf)
+        last[r["scorer"]] = r["value"]

@@ -31,6 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwire.functions.search import block_size, coarse_edges, count_below
 from tripwire.workspace import cut_lineage
 
 ROWS_PER_BUCKET = 2_000_000
@@ -86,12 +87,14 @@ def threshold_counts(
     else:
         qs = [i / n_buckets for i in range(1, n_buckets)]
         accuracy = max(10_000, 20 * n_buckets)
+        block = block_size(len(qs))
         edges = cells.groupBy(*g).agg(
             F.percentile_approx("score", qs, accuracy).alias("_edges")
-        )
+        ).withColumn("_coarse", coarse_edges(F.col("_edges"), block))
+        # Bucket 0 holds the highest scores: the number of edges above the score.
+        at_most = count_below(F.col("_edges"), F.col("_coarse"), block, F.col("score"), inclusive=True)
         bucketed = cells.join(edges, on=g).select(
-            *g, "score", "p", "n",
-            F.size(F.filter(F.col("_edges"), lambda e: e > F.col("score"))).alias("bucket"),
+            *g, "score", "p", "n", (F.lit(len(qs)) - at_most).alias("bucket"),
         )
     in_bucket = Window.partitionBy(*g, "bucket").orderBy(F.desc("score"))
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwire.functions.search import block_size, coarse_edges, count_below
 from tripwire.operators import class_metrics as cm
 from tripwire.operators import threshold_curves as tc
 from tripwire.plans import logged_scores as ls
@@ -101,13 +102,15 @@ def roc_area_approx(spark: SparkSession, tables_dir: str, n_bins: int = 2000) ->
     scored = ls.scored_rows(ls.load_labeled(spark, tables_dir))
     accuracy = max(10_000, 50 * n_bins)
     qs = [i / n_bins for i in range(1, n_bins)]
+    block = block_size(len(qs))
     edges = scored.groupBy("scorer").agg(
         F.array_distinct(F.percentile_approx("score", qs, accuracy)).alias("_e"),
         F.count(F.lit(1)).alias("n_rows"),
-    )
-    below = F.size(F.filter(F.col("_e"), lambda e: e < F.col("score")))
-    is_edge = F.array_contains(F.col("_e"), F.col("score")).cast("int")
-    binned = scored.join(edges.select("scorer", "_e"), on="scorer").select(
+    ).withColumn("_c", coarse_edges(F.col("_e"), block))
+    below = count_below(F.col("_e"), F.col("_c"), block, F.col("score"))
+    at_most = count_below(F.col("_e"), F.col("_c"), block, F.col("score"), inclusive=True)
+    is_edge = (at_most > below).cast("int")
+    binned = scored.join(edges.select("scorer", "_e", "_c"), on="scorer").select(
         "scorer", "label", (below * 2 + is_edge).cast("double").alias("score")
     )
     areas = tc.curve_areas(tc.threshold_counts(binned, ["scorer"]), ["scorer"])
