@@ -15,7 +15,7 @@ from tripwire.operators import class_metrics as cm
 from tripwire.operators import threshold_curves as tc
 from tripwire.plans import logged_scores as ls
 from tripwire.sources import tables
-from tripwire.workspace import table_path, write_table
+from tripwire.workspace import cut_lineage, table_path, write_table
 
 QUANTILES = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 
@@ -99,7 +99,9 @@ def roc_area_approx(spark: SparkSession, tables_dir: str, n_bins: int = 2000) ->
     sums to at most ``max bin rows / (2 * max(Pos, Neg))``.  The exact curve code
     then runs over the bins: thousands of rows instead of millions.
     """
-    scored = ls.scored_rows(ls.load_labeled(spark, tables_dir))
+    # Two passes read the scored rows (edges, then bins): write the narrow rows
+    # once rather than run the labeling join twice.
+    scored = cut_lineage(ls.scored_rows(ls.load_labeled(spark, tables_dir)).select("scorer", "score", "label"))
     accuracy = max(10_000, 50 * n_bins)
     qs = [i / n_bins for i in range(1, n_bins)]
     block = block_size(len(qs))
@@ -108,8 +110,7 @@ def roc_area_approx(spark: SparkSession, tables_dir: str, n_bins: int = 2000) ->
         F.count(F.lit(1)).alias("n_rows"),
     ).withColumn("_c", coarse_edges(F.col("_e"), block))
     below = count_below(F.col("_e"), F.col("_c"), block, F.col("score"))
-    at_most = count_below(F.col("_e"), F.col("_c"), block, F.col("score"), inclusive=True)
-    is_edge = (at_most > below).cast("int")
+    is_edge = F.array_contains(F.col("_e"), F.col("score")).cast("int")
     binned = scored.join(edges.select("scorer", "_e", "_c"), on="scorer").select(
         "scorer", "label", (below * 2 + is_edge).cast("double").alias("score")
     )
