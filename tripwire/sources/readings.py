@@ -14,7 +14,7 @@ re-sends), so the hot machine that produces a tenth of all rows does not skew it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwire.sources.tables import SENSOR_COLUMNS
@@ -57,13 +57,45 @@ def current_and_conflicts(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return current, conflicts
 
 
+def row_digest(df: DataFrame, columns: list[str]) -> list[Column]:
+    """Two hashes (96 bits) that tell whether two rows are equal in ``columns``.
+
+    Each value is preceded by its null flag, so ``(null, 5)`` and ``(5, null)``
+    differ, and doubles are normalised so that -0.0 equals 0.0 (NaN values
+    already hash alike).  Two different rows share both hashes with
+    probability about 2^-96.
+    """
+    types = dict(df.dtypes)
+    parts: list[Column] = []
+    for c in columns:
+        v = F.col(c) + F.lit(0.0) if types[c] in ("double", "float") else F.col(c)
+        parts += [F.col(c).isNull(), v]
+    return [F.xxhash64(*parts).alias("_d1"), F.hash(*parts).alias("_d2")]
+
+
 def current_labels(readings: DataFrame) -> DataFrame:
-    """``reading_id, machine_id, label`` of current rows whose label is 0 or 1."""
-    cur = current_readings(
-        readings.select("reading_id", "machine_id", "read_at", "received_at", *SENSOR_COLUMNS,
-                        "label", "status_text")
+    """``reading_id, machine_id, label`` of current rows whose label is 0 or 1.
+
+    Only the key, the arrival time, the machine, the label and a digest of the
+    remaining columns travel through the shuffle; the digest separates exact
+    repeats (one row) from conflicting versions (reading skipped), as comparing
+    whole rows would.
+    """
+    rest = [c for c in READING_COLUMNS if c not in ("reading_id", "received_at", "machine_id", "label")]
+    slim = readings.select(
+        "reading_id", "received_at", "machine_id", "label", *row_digest(readings, rest)
+    )
+    by_reading = Window.partitionBy("reading_id")
+    latest = (
+        slim.withColumn("_latest", F.max("received_at").over(by_reading))
+        .where(F.col("received_at") == F.col("_latest"))
+        .drop("_latest")
+        .dropDuplicates()
+        .withColumn("_versions", F.count(F.lit(1)).over(by_reading))
+    )
+    return latest.where((F.col("_versions") == 1) & F.col("label").isin(0.0, 1.0)).select(
+        "reading_id", "machine_id", "label"
     )
-    return cur.where(F.col("label").isin(0.0, 1.0)).select("reading_id", "machine_id", "label")
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
