@@ -145,30 +145,42 @@ def class_experiment(
         spark, lines, out_dir, file_prefix=preset.file_prefix, non_negative=preset.non_negative
     )
     train, test = split_examples(examples, preset)
-    predict = fit_classifier(spark, preset.family, train, f"{out_dir}/model")
-    preds = predict(test).select("line_id", "features", "label", "prediction")
-    cells = cm.cells(preds)
-    report = cm.report(cells)
     if preset.family == "tree":
-        preds_path = write_table(preds, f"{out_dir}/predictions")
-        preds = spark.read.parquet(preds_path)
-        write_table(preds.where(F.col("prediction") != F.col("label")), f"{out_dir}/misclassified")
-        err = preds.agg(
-            F.try_divide(F.count_if(F.col("prediction") != F.col("label")), F.count(F.lit(1)))
-            .cast("double").alias("value")
-        ).select(F.lit("test_error").alias("metric"), F.lit(None).cast("double").alias("label"),
-                 F.lit(None).cast("double").alias("prediction"), "value")
-        report = cm.report(cm.cells(preds)).unionByName(err)
-        model_path = f"{out_dir}/tree_model"
-        _fit_tree_model(train).write().overwrite().save(model_path)
-        nodes = trees.saved_tree_nodes(spark, model_path)
-        write_table(tree_rule_table(spark, nodes, preds), f"{out_dir}/leaf_rules")
+        report = _tree_report(spark, train, test, out_dir)
+    else:
+        predict = fit_classifier(spark, preset.family, train, f"{out_dir}/model")
+        preds = predict(test).select("line_id", "features", "label", "prediction")
+        report = cm.report(cm.cells(preds))
     return spark.read.parquet(write_table(report, f"{out_dir}/report"))
 
 
-def _fit_tree_model(train: DataFrame):
-    data = est.with_vector(train).select(est.VECTOR, "label")
-    return est.decision_tree().fit(data)
+def _tree_report(spark: SparkSession, train: DataFrame, test: DataFrame, out_dir: str) -> DataFrame:
+    """Fit the tree once; write predictions, misclassified rows and leaf rules; return the report.
+
+    The report adds ``test_error`` (wrong / all, null without test rows) to the
+    class report.  Predictions are written once and every output reads them.
+    """
+    data = est.with_vector(train).select(est.VECTOR, "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = est.decision_tree().fit(data)
+    finally:
+        data.unpersist()
+    model_path = f"{out_dir}/tree_model"
+    model.write().overwrite().save(model_path)
+    nodes = trees.saved_tree_nodes(spark, model_path)
+    routed = test.select(
+        "line_id", "features", "label",
+        trees.prediction_expression(nodes, F.col("features")).alias("prediction"),
+    )
+    preds = spark.read.parquet(write_table(routed, f"{out_dir}/predictions"))
+    write_table(preds.where(F.col("prediction") != F.col("label")), f"{out_dir}/misclassified")
+    write_table(tree_rule_table(spark, nodes, preds), f"{out_dir}/leaf_rules")
+    err = preds.agg(
+        F.try_divide(F.count_if(F.col("prediction") != F.col("label")), F.count(F.lit(1)))
+        .cast("double").alias("value")
+    ).select(F.lit("test_error").alias("metric"), F.lit(None).cast("double").alias("label"),
+             F.lit(None).cast("double").alias("prediction"), "value")
+    return cm.report(cm.cells(preds)).unionByName(err)
 
 
 def tree_rule_table(spark: SparkSession, nodes, rows: DataFrame) -> DataFrame:
