@@ -56,7 +56,10 @@ def fit_svm(
     every iteration run.
     """
     xs = [F.get(F.col(features), j).alias(f"x{j}") for j in range(n_features)]
-    rows = examples.select(*xs, (F.col(label) * 2.0 - 1.0).alias("y"))
+    # ``o`` is a constant 0 column: the weights are read as ``w[o + j]`` (see
+    # ``_gradient_query``), which keeps the generated code the same from one
+    # iteration to the next.
+    rows = examples.select(*xs, (F.col(label) * 2.0 - 1.0).alias("y"), F.lit(0).alias("o"))
     rows, n = _cached_compact(rows, rows_per_partition)
     spark = examples.sparkSession
     adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
@@ -122,8 +125,16 @@ def _gradient_query(view: str, w: list[float]) -> str:
     Sent as SQL text so an iteration costs one parse on the JVM instead of many
     Python-to-JVM calls assembling column objects; across up to a thousand
     iterations that fixed cost dominates on small inputs.
+
+    The weights are one array literal read at ``o + j``, where ``o`` is the
+    rows' constant 0 column.  Spark writes double literals into the generated
+    code but passes array literals to it as objects, and the index is not
+    constant-folded, so every iteration runs the same generated code: it is
+    compiled once per fit instead of once per iteration (about a quarter of an
+    iteration's fixed cost).
     """
-    dot = " + ".join(f"x{j} * {_sql_double(wj)}" for j, wj in enumerate(w))
+    arr = "array(" + ", ".join(_sql_double(wj) for wj in w) + ")"
+    dot = " + ".join(f"x{j} * {arr}[o + {j}]" for j in range(len(w)))
     hinge = f"(y * ({dot}) < 1.0D)"
     sums = ", ".join(f"sum(CASE WHEN {hinge} THEN -y * x{j} ELSE 0.0D END) AS g{j}"
                      for j in range(len(w)))
