@@ -62,6 +62,16 @@ def roc_area_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def roc_curve_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC curve points per scorer and machine, to show where each machine's curve bends.
+
+    Same points as ``roc_curve`` but each (scorer, machine) pair is its own curve:
+    (0,0), one point per distinct score from the highest down, then (1,1).
+    """
+    counts = ls.scorer_counts(spark, tables_dir, ("scorer", "machine_id"))
+    return tc.roc_curve(counts, ["scorer", "machine_id"])
+
+
 def best_f1_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The F1-maximising threshold per scorer, with its precision and recall."""
     m = tc.threshold_metrics(ls.scorer_counts(spark, tables_dir), ["scorer"])
