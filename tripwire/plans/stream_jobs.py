@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.operators import linear_models as lm
+from tripwire.operators.arrival_lag import arrival_lag
 from tripwire.sources import tables
 from tripwire.sources.readings import READING_COLUMNS, current_and_conflicts
 from tripwire.streaming import jobs as sj
@@ -23,6 +24,12 @@ def table_files(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
+def arrival_lag_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine, how far deliveries trail their read time and how many would
+    fall behind a deduplication watermark of 1 hour, 6 hours, 1, 7 or 14 days."""
+    return arrival_lag(tables.table(spark, tables_dir, tables.READINGS), ["machine_id"])
+
+
 def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuously ingest delivered readings, dropping exact re-deliveries."""
     paths = sj.StreamPaths.under(table_path(spark, "streams", source_key(tables_dir), "readings_examples"))
