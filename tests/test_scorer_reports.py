@@ -16,6 +16,7 @@ CHECKED = [
     ("curve_areas", sq.CURVE_AREAS_SQL),
     ("roc_area_by_machine", sq.ROC_AREA_BY_MACHINE_SQL),
     ("roc_curve_by_machine", sq.ROC_CURVE_BY_MACHINE_SQL),
+    ("pr_curve_by_machine", sq.PR_CURVE_BY_MACHINE_SQL),
     ("best_f1_threshold", sq.BEST_F1_THRESHOLD_SQL),
     ("evaluate_logged_scores", sq.EVALUATE_LOGGED_SCORES_SQL),
     ("test_error", sq.TEST_ERROR_SQL),

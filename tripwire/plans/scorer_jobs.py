@@ -72,6 +72,13 @@ def roc_curve_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tc.roc_curve(counts, ["scorer", "machine_id"])
 
 
+def pr_curve_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision-recall points per scorer and machine: (0, precision at the highest
+    score), then one point per distinct score from the highest down."""
+    counts = ls.scorer_counts(spark, tables_dir, ("scorer", "machine_id"))
+    return tc.pr_curve(counts, ["scorer", "machine_id"])
+
+
 def best_f1_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The F1-maximising threshold per scorer, with its precision and recall."""
     m = tc.threshold_metrics(ls.scorer_counts(spark, tables_dir), ["scorer"])

@@ -80,7 +80,7 @@ CURVE_AREAS_SQL = LABELED_OUTPUTS_CTE + _COUNTS + _CURVES + """
 SELECT scorer, area_under_roc, area_under_pr FROM roc_area JOIN pr_area USING (scorer)
 """
 
-_MACHINE_ROC = """,
+_MACHINE_CURVES = """,
 cells AS (SELECT scorer, machine_id, score,
                  count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n
           FROM sc GROUP BY scorer, machine_id, score),
@@ -98,11 +98,21 @@ roc AS (SELECT scorer, machine_id, 0 AS point_no, 0.0 AS fpr, 0.0 AS tpr FROM cn
         SELECT scorer, machine_id, k + 1, 1.0, 1.0 FROM cnt WHERE point_no = 1)"""
 
 # ROC points per scorer and machine: (0,0), one point per distinct score, (1,1).
-ROC_CURVE_BY_MACHINE_SQL = LABELED_OUTPUTS_CTE + _MACHINE_ROC + """
+ROC_CURVE_BY_MACHINE_SQL = LABELED_OUTPUTS_CTE + _MACHINE_CURVES + """
 SELECT scorer, machine_id, CAST(point_no AS BIGINT) AS point_no, fpr, tpr FROM roc
 """
 
-ROC_AREA_BY_MACHINE_SQL = LABELED_OUTPUTS_CTE + _MACHINE_ROC + """,
+# PR points per scorer and machine: (0, precision at the highest score), then one per distinct score.
+PR_CURVE_BY_MACHINE_SQL = LABELED_OUTPUTS_CTE + _MACHINE_CURVES + """,
+prc AS (SELECT scorer, machine_id, 0 AS point_no, 0.0 AS recall, tp / (tp + fp) AS precision
+        FROM cnt WHERE point_no = 1
+        UNION ALL
+        SELECT scorer, machine_id, point_no, CASE WHEN pos = 0 THEN 0.0 ELSE tp / pos END,
+               tp / (tp + fp) FROM cnt)
+SELECT scorer, machine_id, CAST(point_no AS BIGINT) AS point_no, recall, precision FROM prc
+"""
+
+ROC_AREA_BY_MACHINE_SQL = LABELED_OUTPUTS_CTE + _MACHINE_CURVES + """,
 area AS (SELECT scorer, machine_id, sum(seg) AS area_under_roc FROM (
            SELECT scorer, machine_id, (fpr - lag(fpr) OVER w) * (tpr + lag(tpr) OVER w) / 2 AS seg
            FROM roc WINDOW w AS (PARTITION BY scorer, machine_id ORDER BY point_no))
