@@ -10,6 +10,7 @@ from tripwire.plans import export_sql as xs
 from tripwire.plans import model_jobs as mj
 from tripwire.plans import model_sql as ms
 from tripwire.plans import stream_jobs as sj
+from tripwire.sources.export_lines import strict_examples
 
 CHECKED = [
     (xj.ingest_reading_lines, xs.INGEST_READING_LINES_SQL),
@@ -44,3 +45,17 @@ def test_matches_sql(spark, scale, job, sql):
     want = duck(tables_dir).sql(sql)
     assert got.columns == list(want.columns)
     assert_same_rows(got.collect(), want.fetchall())
+
+
+def test_strict_loader_fails_whatever_is_selected(spark):
+    rows = [(1, "1,2,3,4,5,1"), (2, "1,2,x,4,5,1")]  # the second line is made up to be unparsable
+    examples = strict_examples(spark.createDataFrame(rows, "line_id long, value string"))
+    for run in (examples.count, examples.collect, examples.select("line_id").collect):
+        with pytest.raises(Exception, match="unparsable export line 2"):
+            run()
+    assert examples.where("line_id = 1").schema.names == ["line_id", "features", "label"]
+
+
+def test_a_filter_on_the_outcome_does_not_repeat_the_parse(spark):
+    plan = xj.loaded_examples(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(value") == 1

@@ -173,9 +173,8 @@ def _scores(spark, rows, group="s"):
                                  "scorer string, score double, label double")
 
 
-@pytest.mark.parametrize("rows_per_bucket", [2_000_000, 1])
-def test_threshold_hand_case(spark, rows_per_bucket):
-    counts = tc.threshold_counts(_scores(spark, EIGHT), ["scorer"], rows_per_bucket=rows_per_bucket)
+def test_threshold_hand_case(spark):
+    counts = tc.threshold_counts(_scores(spark, EIGHT), ["scorer"])
     m = {r["threshold"]: r for r in tc.threshold_metrics(counts, ["scorer"]).collect()}
     expect = {2: (0.5, 0.25, 0.333333, 0.277778), 1: (0.666667, 0.5, 0.571429, 0.526316),
               0.5: (0.75, 0.75, 0.75, 0.75), -1: (0.666667, 1, 0.8, 0.909091),
@@ -202,17 +201,29 @@ def test_single_class_areas(spark):
     assert (n["area_under_roc"], n["area_under_pr"]) == (0.0, 0.0)
 
 
-def test_buckets_do_not_change_results(spark):
+def test_counts_over_many_partitions(spark):
     import random
 
     rnd = random.Random(5)
     rows = [(round(rnd.gauss(0, 1), 2), float(rnd.random() < 0.3)) for _ in range(3000)]
     df = _scores(spark, rows, "a").unionByName(_scores(spark, rows[:700], "b"))
-    one = tc.threshold_counts(df, ["scorer"]).orderBy("scorer", "point_no").collect()
-    many = tc.threshold_counts(df, ["scorer"], rows_per_bucket=17).orderBy("scorer", "point_no").collect()
-    assert one == many
-    tpr = [r["tp"] for r in one if r["scorer"] == "a"]
-    assert tpr == sorted(tpr)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # small cells would otherwise share a partition
+    try:
+        counts = tc.threshold_counts(df, ["scorer"])
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        got = [tuple(r) for r in counts.orderBy("scorer", "point_no").select(
+            "scorer", "point_no", "threshold", "tp", "fp").collect()]
+    finally:
+        spark.conf.unset(coalesce)
+    want = []
+    for name, own in (("a", rows), ("b", rows[:700])):
+        for i, t in enumerate(sorted({s for s, _ in own}, reverse=True)):
+            above = [label for s, label in own if s >= t]
+            want.append((name, i + 1, t, int(sum(above)), int(len(above) - sum(above))))
+    assert got == want
+    row_level = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("part#" in line for line in row_level)
 
 
 def test_best_f1_prefers_highest_threshold_on_ties(spark):

@@ -32,37 +32,32 @@ def test_merge_in_batches_equals_one_merge(spark):
     assert _rows(again_cur) == _rows(once_cur) and _rows(again_conf) == _rows(once_conf)
 
 
-def test_stream_resumes_without_loss_or_duplicates(spark):
-    readings = tables.table(spark, data_dir("odd"), tables.READINGS).select(*READING_COLUMNS)
-    root = tempfile.mkdtemp(prefix="stream-")
-    landing = os.path.join(root, "landing")
-    # Files land in arrival order: one file per slice of received_at.
-    stamped = readings.withColumn("_s", F.unix_micros("received_at"))
-    edges = stamped.approxQuantile("_s", [0.25, 0.5, 0.75], 0.0)
-    cuts = [float("-inf"), *edges, float("inf")]
-    slices = [stamped.where((F.col("_s") > lo) & (F.col("_s") <= hi)).drop("_s")
-              for lo, hi in zip(cuts, cuts[1:])]
-    paths = sj.StreamPaths.under(os.path.join(root, "out"))
-    schema = readings.schema
-
-    def land(df):
-        df.coalesce(1).write.mode("append").parquet(landing)
+def _land_and_run(spark, table, run):
+    """Deliver a table in three random parts, copies apart, and run the stream after each."""
+    landing = os.path.join(tempfile.mkdtemp(prefix="stream-"), "landing")
+    for part in table.randomSplit([1.0, 1.0, 1.0], seed=3):
+        part.repartition(2).write.mode("append").parquet(landing)
+        run(spark.readStream.schema(table.schema).option("maxFilesPerTrigger", "1").parquet(landing))
+    run(spark.readStream.schema(table.schema).parquet(landing))
 
-    def run():
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(landing)
-        sj.ingest_readings(stream, paths)
 
-    land(slices[0])
-    land(slices[1])
-    run()
-    first = spark.read.parquet(paths.output).count()
-    land(slices[2])
-    land(slices[3])
-    run()
-    run()
-    got = spark.read.parquet(paths.output)
-    want = readings.dropDuplicates()
-    assert 0 < first < got.count()
-    assert got.count() == want.count()
-    assert got.select("reading_id", "received_at", "label").exceptAll(
-        want.select("reading_id", "received_at", "label")).count() == 0
+def test_readings_arrive_in_any_order(spark):
+    readings = tables.table(spark, data_dir("odd"), tables.READINGS).select(*READING_COLUMNS)
+    readings = readings.union(readings.where("reading_id % 5 = 0"))
+    paths = sj.StreamPaths.under(tempfile.mkdtemp(prefix="stream-out-"))
+    _land_and_run(spark, readings, lambda stream: sj.ingest_readings(stream, paths))
+    columns = ["reading_id", "machine_id", "read_at", "received_at", "label", "status_text"]
+    got = spark.read.parquet(paths.output).select(*columns)
+    assert normalized(got.collect()) == normalized(readings.dropDuplicates().select(*columns).collect())
+
+
+def test_predictions_count_once_in_any_order(spark):
+    folder = data_dir("odd")
+    outputs = tables.table(spark, folder, tables.SCORER_OUTPUTS)
+    labels = sj.static_labels(tables.table(spark, folder, tables.READINGS)).cache()
+    paths = sj.StreamPaths.under(tempfile.mkdtemp(prefix="stream-out-"))
+    _land_and_run(spark, outputs, lambda stream: sj.log_predictions(stream, labels, paths))
+    got = sj.confusion_cells(spark.read.parquet(paths.output))
+    once = outputs.dropDuplicates(["score_id"]).where("prediction is not null").join(labels, "reading_id")
+    want = once.groupBy("scorer", "label", "prediction").count()
+    assert normalized(got.collect()) == normalized(want.collect())

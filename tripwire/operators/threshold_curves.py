@@ -11,13 +11,11 @@ Plan
    written to the checkpoint folder so the passes below do not recompute the
    scoring pipeline.
 2. A cumulative sum by descending score would put a whole group into one task:
-   a scorer can hold a third of all rows.  Instead each group's score range is cut
-   into ``B`` buckets at approximate quantiles (``percentile_approx``), with ``B``
-   chosen from the largest group so a bucket stays near ``rows_per_bucket`` cells.
-   Quantiles only balance the work; the results are exact whatever the edges.
-3. Running sums run inside each (group, bucket) window; per-bucket totals (a
-   table of groups x B rows) give, by a small window, the counts of all higher
-   buckets, which are joined back as offsets.
+   a scorer can hold a third of all rows.  Instead the cells are partitioned by
+   range of group and descending score, whatever their number.
+3. Running sums run inside each (group, partition) window; per-partition totals
+   give, by a small window, the counts of all higher partitions, which are joined
+   back as offsets.
 
 The areas need no ordered pass at all: with the cumulative counts on each row,
 the previous point of either curve is a function of the row itself.
@@ -25,17 +23,13 @@ the previous point of either curve is a function of the row itself.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwire.functions.search import block_size, coarse_edges, count_below
 from tripwire.workspace import cut_lineage
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 100_000
 _GROUP = "_one_group"
 
 
@@ -61,56 +55,45 @@ def score_cells(
     )
 
 
-def _bucket_count(cells: DataFrame, g: list[str], rows_per_bucket: int) -> int:
-    biggest = cells.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
-    return max(1, min(MAX_BUCKETS, math.ceil(biggest / rows_per_bucket)))
-
-
 def threshold_counts(
     scored: DataFrame,
     groups: Sequence[str] = (),
     score: str = "score",
     label: str = "label",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Cumulative counts per group and threshold.
+    """Cumulative counts per group and threshold; see ``cumulative_counts``."""
+    return cumulative_counts(score_cells(scored, groups, score, label), groups)
+
+
+def cumulative_counts(cells: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Cumulative counts per group and threshold from one cell per group and score.
 
     Columns: groups, ``point_no`` (1 at the highest score), ``threshold``, ``p``,
     ``n``, ``tp``, ``fp`` and the group totals ``pos``, ``neg`` and ``k`` (number
     of thresholds).
+
+    The cells are dealt out by range of (group, descending score), so a large
+    group spreads over many partitions.  Running sums within each of them are
+    shifted by the totals of the partitions before.
     """
     g = _groups(groups)
-    cells = cut_lineage(score_cells(scored, groups, score, label))
-    n_buckets = _bucket_count(cells, g, rows_per_bucket)
-    if n_buckets == 1:
-        bucketed = cells.withColumn("bucket", F.lit(0))
-    else:
-        qs = [i / n_buckets for i in range(1, n_buckets)]
-        accuracy = max(10_000, 20 * n_buckets)
-        block = block_size(len(qs))
-        edges = cells.groupBy(*g).agg(
-            F.percentile_approx("score", qs, accuracy).alias("_edges")
-        ).withColumn("_coarse", coarse_edges(F.col("_edges"), block))
-        # Bucket 0 holds the highest scores: the number of edges above the score.
-        at_most = count_below(F.col("_edges"), F.col("_coarse"), block, F.col("score"), inclusive=True)
-        bucketed = cells.join(edges, on=g).select(
-            *g, "score", "p", "n", (F.lit(len(qs)) - at_most).alias("bucket"),
-        )
-    in_bucket = Window.partitionBy(*g, "bucket").orderBy(F.desc("score"))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = bucketed.select(
-        *g, "bucket", "score", "p", "n",
+    ranged = cells.repartitionByRange(*g, F.desc("score")).withColumn("part", F.spark_partition_id())
+    placed = cut_lineage(ranged)
+    in_part = Window.partitionBy(*g, "part").orderBy(F.desc("score"))
+    running = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = placed.select(
+        *g, "part", "score", "p", "n",
         F.sum("p").over(running).alias("_tp"),
         F.sum("n").over(running).alias("_fp"),
-        F.row_number().over(in_bucket).alias("_k"),
+        F.row_number().over(in_part).alias("_k"),
     )
-    totals = bucketed.groupBy(*g, "bucket").agg(
+    totals = placed.groupBy(*g, "part").agg(
         F.sum("p").alias("_bp"), F.sum("n").alias("_bn"), F.count(F.lit(1)).alias("_bk")
     )
-    above = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    above = Window.partitionBy(*g).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*g)
     offsets = totals.select(
-        *g, "bucket",
+        *g, "part",
         F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_tp0"),
         F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_fp0"),
         F.coalesce(F.sum("_bk").over(above), F.lit(0)).alias("_k0"),
@@ -118,7 +101,7 @@ def threshold_counts(
         F.sum("_bn").over(whole).alias("neg"),
         F.sum("_bk").over(whole).alias("k"),
     )
-    out = local.join(offsets, on=[*g, "bucket"]).select(
+    out = local.join(offsets, on=[*g, "part"]).select(
         *g,
         (F.col("_k") + F.col("_k0")).cast("long").alias("point_no"),
         F.col("score").alias("threshold"),

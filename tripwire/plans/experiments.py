@@ -13,12 +13,13 @@ reuse the parsed rows instead of re-parsing text.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwire.functions.hashing import keyed_unit
 from tripwire.operators import class_metrics as cm
 from tripwire.operators import estimators as est
 from tripwire.operators import threshold_curves as tc
@@ -27,7 +28,8 @@ from tripwire.operators.naive_bayes import fit_naive_bayes
 from tripwire.operators.splits import TEST, TRAIN, sample, subtract_rows, with_part
 from tripwire.operators.svm import fit_svm, margins
 from tripwire.sources import export_lines as el
-from tripwire.workspace import write_table
+from tripwire.sources.text_files import csv_fields, prepare_features
+from tripwire.workspace import write_and_read, write_table
 
 HOT_MACHINE = "machine_0001_balanced/"
 ALL_MACHINES = "all_machines_balanced/"
@@ -77,12 +79,8 @@ def load_examples(
         lines, file_prefix=file_prefix, finite=True, non_negative=non_negative
     )
     path = f"{out_dir}/lines"
-    el.write_outcomes(validated, path, ["line_id", "file_name", "line_no", "value", "features", "label"])
-    return (
-        spark.read.parquet(path)
-        .where(F.col("outcome") == "loaded")
-        .select("line_id", "file_name", "features", "label")
-    )
+    written = el.write_outcomes(validated, path, ["line_id", "file_name", "line_no", "value", "features", "label"])
+    return written.select("line_id", "file_name", "features", "label")
 
 
 def split_examples(examples: DataFrame, preset: Preset) -> tuple[DataFrame, DataFrame]:
@@ -241,38 +239,33 @@ def svm_experiment(
 
 
 def run_experiment(
-    spark: SparkSession, lines: DataFrame, preset_name: str, out_dir: str
+    spark: SparkSession, lines: DataFrame, preset_name: str, out_dir: str, file_prefix: str = ""
 ) -> DataFrame:
-    """Run a preset by name on a caller's export-line table and write its results.
+    """Run any preset by name on a caller's export-line table and write its results.
 
-    ``lines`` needs ``line_id, file_name, line_no, value``.  The perceptron
-    preset reads CSV files instead; use :func:`perceptron_experiment` for it.
+    ``lines`` needs ``line_id, file_name, line_no, value``.  Only files whose
+    names start with ``file_prefix`` are used, by default all of them.
     """
-    preset = PRESETS[preset_name]
+    preset = replace(PRESETS[preset_name], file_prefix=file_prefix)
     if preset.family == "svm":
         return svm_experiment(spark, lines, preset, out_dir)
     if preset.family == "perceptron":
-        raise ValueError("the perceptron preset reads CSV files: use perceptron_experiment")
+        return perceptron_experiment(csv_fields(lines.where(F.col("file_name").startswith(file_prefix))), out_dir)
     return class_experiment(spark, lines, preset, out_dir)
 
 
 # ------------------------------------------------------------------ perceptron
 
 
-def prepared_csv_examples(
-    spark: SparkSession, csv_path: str, out_dir: str, seed: int = 11
-) -> DataFrame:
-    """Read CSV files, cast and assemble, write rejected rows, add the split value ``u``.
+def prepared_csv_examples(raw: DataFrame, out_dir: str, seed: int = 11) -> DataFrame:
+    """Cast and assemble six string columns, write rejected rows, add the split value ``u``.
 
     Rows with a null or non-finite value or a label other than 0 or 1 are written
     with their six raw strings to ``<out_dir>/rejected``.  ``u`` hashes the seed
     and the six raw fields joined by commas, so the split follows the row's
     content, not its position.
     """
-    from tripwire.functions.hashing import keyed_unit
-    from tripwire.sources.text_files import prepare_features, scan_csv
-
-    prepared = prepare_features(scan_csv(spark, csv_path), finite=True, labels=(0.0, 1.0))
+    prepared = prepare_features(raw, finite=True, labels=(0.0, 1.0))
     raw_cols = [f"raw_c{i}" for i in range(6)]
     key = F.concat_ws(",", *[F.col(c) for c in raw_cols])
     path = f"{out_dir}/prepared"
@@ -281,10 +274,8 @@ def prepared_csv_examples(
         F.when(F.col("reason").isNull(), F.lit("prepared")).otherwise(F.lit("rejected"))
         .alias("outcome"),
     )
-    out.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return spark.read.parquet(path).where(F.col("outcome") == "prepared").select(
-        "features", "label", "u"
-    )
+    written = write_and_read(out, path, ["outcome"])
+    return written.where(F.col("outcome") == "prepared").select("features", "label", "u")
 
 
 def fit_perceptron_model(train: DataFrame):
@@ -295,42 +286,42 @@ def fit_perceptron_model(train: DataFrame):
         data.unpersist()
 
 
-def perceptron_experiment(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
-    """CSV files -> prepared rows -> 60/40 split (seed 1234) -> 5-5-4-3 network -> report.
+def perceptron_experiment(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Raw CSV fields -> prepared rows -> 60/40 split (seed 1234) -> 5-5-4-3 network -> report.
 
     Also writes a preview of the first twenty prepared rows (by split value) and
     the rejected rows with their raw fields.  A predicted class 2 is never a true
     label: it stays out of the confusion cells but counts as wrong.
     """
     preset = PRESETS["perceptron"]
-    prepared = prepared_csv_examples(spark, csv_path, out_dir, seed=preset.seed)
+    prepared = prepared_csv_examples(raw, out_dir, seed=preset.seed)
     write_table(prepared.orderBy("u", "label").limit(20), f"{out_dir}/preview")
     train = prepared.where(F.col("u") < preset.train_share)
     test = prepared.where(F.col("u") >= preset.train_share)
     model = fit_perceptron_model(train)
     preds = est.predict(model, test, ["label"])
     report = cm.report(cm.cells(preds))
-    return spark.read.parquet(write_table(report, f"{out_dir}/report"))
+    return raw.sparkSession.read.parquet(write_table(report, f"{out_dir}/report"))
 
 
-def perceptron_parts(spark: SparkSession, csv_path: str, out_dir: str):
-    """``(model, train rows, test rows)`` of the perceptron preset on CSV files."""
+def perceptron_parts(raw: DataFrame, out_dir: str):
+    """``(model, train rows, test rows)`` of the perceptron preset on raw CSV fields."""
     preset = PRESETS["perceptron"]
-    prepared = prepared_csv_examples(spark, csv_path, out_dir, seed=preset.seed)
+    prepared = prepared_csv_examples(raw, out_dir, seed=preset.seed)
     train = prepared.where(F.col("u") < preset.train_share)
     test = prepared.where(F.col("u") >= preset.train_share)
     return fit_perceptron_model(train), train, test
 
 
-def perceptron_weights(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+def perceptron_weights(raw: DataFrame, out_dir: str) -> DataFrame:
     """All weights and biases of the fitted 5-5-4-3 network, and the iterations run."""
-    model, _, _ = perceptron_parts(spark, csv_path, out_dir)
+    model, _, _ = perceptron_parts(raw, out_dir)
     weights = [float(w) for w in model.weights]
     iterations = int(model.summary().totalIterations) if model.hasSummary else None
-    return spark.createDataFrame([(weights, iterations)], "weights array<double>, iterations int")
+    return raw.sparkSession.createDataFrame([(weights, iterations)], "weights array<double>, iterations int")
 
 
-def perceptron_score_table(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+def perceptron_score_table(raw: DataFrame, out_dir: str) -> DataFrame:
     """Test rows with the network's raw outputs, class probabilities and predicted class."""
-    model, _, test = perceptron_parts(spark, csv_path, out_dir)
+    model, _, test = perceptron_parts(raw, out_dir)
     return est.score_columns(model, test.select("features", "label"), ["features", "label"])

@@ -24,7 +24,7 @@ from tripwire.sources import export_lines as el
 from tripwire.sources import tables
 from tripwire.sources.libsvm import parsed_libsvm
 from tripwire.sources.readings import current_readings
-from tripwire.workspace import table_path, write_table
+from tripwire.workspace import source_key, table_path, write_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,8 +59,8 @@ def _fit_ml(learner, train: DataFrame):
 
 
 def _experiment(spark: SparkSession, tables_dir: str, preset: str) -> DataFrame:
-    out_dir = table_path(spark, "experiments", preset)
-    return ex.run_experiment(spark, _lines(spark, tables_dir), preset, out_dir)
+    out_dir = table_path(spark, source_key(tables_dir), "experiments", preset)
+    return ex.run_experiment(spark, _lines(spark, tables_dir), preset, out_dir, ex.PRESETS[preset].file_prefix)
 
 
 def logistic_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,13 +101,14 @@ def boosted_trees_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_experiment_preset(
     spark: SparkSession, tables_dir: str, preset: str = "naive_bayes"
 ) -> DataFrame:
-    """Run any line-based preset by name and return what it wrote."""
-    return _experiment(spark, tables_dir, preset)
+    """Run any preset by name on all export lines of a folder and return what it wrote."""
+    out_dir = table_path(spark, source_key(tables_dir), "presets", preset)
+    return ex.run_experiment(spark, _lines(spark, tables_dir), preset, out_dir)
 
 
 def external_test_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes trained on the whole all-machines export, tested on the holdout export."""
-    out_dir = table_path(spark, "experiments", "external_test")
+    out_dir = table_path(spark, source_key(tables_dir), "experiments", "external_test")
     lines = _lines(spark, tables_dir).where(
         F.col("file_name").startswith(ex.ALL_MACHINES) | F.col("file_name").startswith(ex.HOLDOUT)
     )
@@ -124,7 +125,7 @@ def compare_model_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The examples are written once and shared by all seven fits.
     """
-    out_dir = table_path(spark, "experiments", "compare")
+    out_dir = table_path(spark, source_key(tables_dir), "experiments", "compare")
     examples = ex.load_examples(
         spark, _lines(spark, tables_dir), out_dir, file_prefix=ex.ALL_MACHINES, non_negative=True
     ).select("line_id", "features", "label")
@@ -211,9 +212,9 @@ def fit_naive_bayes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_naive_bayes(train).to_frame(spark)
 
 
-def _tree_nodes(spark: SparkSession, train: DataFrame, name: str):
+def _tree_nodes(spark: SparkSession, tables_dir: str, train: DataFrame, name: str):
     model = _fit_ml(est.decision_tree(), train)
-    path = table_path(spark, "models", name)
+    path = table_path(spark, source_key(tables_dir), "models", name)
     model.write().overwrite().save(path)
     return trees.saved_tree_nodes(spark, path)
 
@@ -221,19 +222,19 @@ def _tree_nodes(spark: SparkSession, train: DataFrame, name: str):
 def fit_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nodes of the depth-5 Gini tree fitted on the all-machines training rows."""
     train, _ = _parts(model_examples(spark, tables_dir, ex.ALL_MACHINES), 0.7)
-    return trees.node_frame(spark, _tree_nodes(spark, train, "tree"))
+    return trees.node_frame(spark, _tree_nodes(spark, tables_dir, train, "tree"))
 
 
 def tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaf rules of the fitted tree with the test rows each covers and gets wrong."""
     train, test = _parts(model_examples(spark, tables_dir, ex.ALL_MACHINES), 0.7)
-    nodes = _tree_nodes(spark, train, "tree_rules")
+    nodes = _tree_nodes(spark, tables_dir, train, "tree_rules")
     return ex.tree_rule_table(spark, nodes, test)
 
 
-def _forest(spark: SparkSession, train: DataFrame, name: str):
+def _forest(spark: SparkSession, tables_dir: str, train: DataFrame, name: str):
     model = _fit_ml(est.random_forest(), train)
-    path = table_path(spark, "models", name)
+    path = table_path(spark, source_key(tables_dir), "models", name)
     model.write().overwrite().save(path)
     return model, trees.saved_ensemble_nodes(spark, path)
 
@@ -241,7 +242,7 @@ def _forest(spark: SparkSession, train: DataFrame, name: str):
 def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and depth of each of the 50 trees of the forest."""
     train, _ = _parts(model_examples(spark, tables_dir, ex.ALL_MACHINES), 0.7)
-    _, forest = _forest(spark, train, "forest")
+    _, forest = _forest(spark, tables_dir, train, "forest")
     rows = []
     for tree_id, nodes in forest.items():
         n_leaves = sum(1 for n in nodes.values() if n.left is None)
@@ -252,7 +253,7 @@ def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_forest_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Majority vote of the 50 trees for every all-machines test row."""
     train, test = _parts(model_examples(spark, tables_dir, ex.ALL_MACHINES), 0.7)
-    model, forest = _forest(spark, train, "forest_vote")
+    model, forest = _forest(spark, tables_dir, train, "forest_vote")
     return trees.with_votes(test, model, forest).select("line_id", "label", "votes_1", "prediction")
 
 
@@ -274,7 +275,7 @@ def predict_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit naive Bayes, save it, load it back and score the test rows with the loaded copy."""
     train, test = _parts(model_examples(spark, tables_dir, ex.ALL_MACHINES, non_negative=True), 0.7)
-    path = table_path(spark, "models", "naive_bayes")
+    path = table_path(spark, source_key(tables_dir), "models", "naive_bayes")
     fit_naive_bayes(train).save(spark, path)
     loaded = NaiveBayesModel.load(spark, path)
     return loaded.transform(test).select("line_id", "label", "prediction")

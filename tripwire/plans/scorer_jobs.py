@@ -15,8 +15,9 @@ from tripwire.operators import class_metrics as cm
 from tripwire.operators import threshold_curves as tc
 from tripwire.plans import logged_scores as ls
 from tripwire.sources import tables
-from tripwire.workspace import cut_lineage, table_path, write_table
+from tripwire.workspace import cut_lineage, source_key, table_path, write_table
 
+SALTS = 64  # tasks that one scorer's cells are dealt to
 QUANTILES = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 
 
@@ -89,7 +90,7 @@ def _distinct_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     logged = tables.table(spark, tables_dir, tables.SCORER_OUTPUTS).select(
         "score_id", "scorer", "score"
     )
-    return logged.dropDuplicates(["score_id"]).where(
+    return logged.distinct().where(
         F.col("score").isNotNull() & ~F.isnan("score")
     )
 
@@ -126,12 +127,17 @@ def roc_area_approx(spark: SparkSession, tables_dir: str, n_bins: int = 2000) ->
         F.array_distinct(F.percentile_approx("score", qs, accuracy)).alias("_e"),
         F.count(F.lit(1)).alias("n_rows"),
     ).withColumn("_c", coarse_edges(F.col("_e"), block))
+    # A scorer may hold a third of all rows: its cells meet copies of its edges in many tasks.
+    cells = tc.score_cells(scored, ["scorer"]).withColumn("_salt", F.pmod(F.xxhash64("score"), F.lit(SALTS)))
+    salted = edges.select("scorer", "_e", "_c", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
     below = count_below(F.col("_e"), F.col("_c"), block, F.col("score"))
     is_edge = F.array_contains(F.col("_e"), F.col("score")).cast("int")
-    binned = scored.join(edges.select("scorer", "_e", "_c"), on="scorer").select(
-        "scorer", "label", (below * 2 + is_edge).cast("double").alias("score")
+    binned = (
+        cells.join(salted.withColumn("_salt", F.col("_salt").cast("long")), on=["scorer", "_salt"])
+        .groupBy("scorer", (below * 2 + is_edge).cast("double").alias("score"))
+        .agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
     )
-    areas = tc.curve_areas(tc.threshold_counts(binned, ["scorer"]), ["scorer"])
+    areas = tc.curve_areas(tc.cumulative_counts(binned, ["scorer"]), ["scorer"])
     return areas.join(edges.select("scorer", "n_rows"), on="scorer").select(
         "scorer", F.col("n_rows").cast("long").alias("n_rows"), "area_under_roc"
     )
@@ -144,7 +150,7 @@ def evaluate_logged_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     written copy, so the labeling join and the ordered sums run a single time.
     A rerun overwrites every table.
     """
-    base = table_path(spark, "scorer_evaluation")
+    base = table_path(spark, source_key(tables_dir), "scorer_evaluation")
     labeled = ls.load_labeled(spark, tables_dir)
     counts_path = write_table(tc.threshold_counts(ls.scored_rows(labeled), ["scorer"]),
                               f"{base}/threshold_counts")

@@ -34,7 +34,7 @@ def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuously ingest delivered readings, dropping exact re-deliveries."""
     paths = sj.StreamPaths.under(table_path(spark, "streams", source_key(tables_dir), "readings_examples"))
     sj.ingest_readings(sj.file_stream(spark, table_files(tables_dir, tables.READINGS)), paths)
-    return spark.read.parquet(paths.output)
+    return spark.read.parquet(paths.output).drop("batch", "day", *sj.READING_KEYS)
 
 
 def stream_ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_score_readings(
     model = lm.load_stored_model(tables.table(spark, tables_dir, tables.STORED_MODELS), model_id)
     paths = sj.StreamPaths.under(table_path(spark, "streams", source_key(tables_dir), f"scores_{model_id}"))
     sj.score_readings(sj.file_stream(spark, table_files(tables_dir, tables.READINGS)), model, paths)
-    return spark.read.parquet(paths.output)
+    return spark.read.parquet(paths.output).drop("batch", "day", *sj.READING_KEYS)
 
 
 def stream_confusion_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,14 +63,12 @@ def stream_confusion_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
         sj.static_labels(tables.table(spark, tables_dir, tables.READINGS)), f"{root}/labels"
     )
     paths = sj.StreamPaths.under(root)
-    sj.confusion_cells(
+    sj.log_predictions(
         sj.file_stream(spark, table_files(tables_dir, tables.SCORER_OUTPUTS)),
         spark.read.parquet(labels_path),
         paths,
     )
-    return spark.read.parquet(paths.output).select(
-        "scorer", "label", "prediction", F.col("n").cast("long").alias("n")
-    )
+    return sj.confusion_cells(spark.read.parquet(paths.output))
 
 
 # ------------------------------------------------------------------ merge

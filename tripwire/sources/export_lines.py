@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.functions.numbers import is_finite, java_double
+from tripwire.workspace import write_and_read
 
 N_FEATURES = 5
 N_FIELDS = N_FEATURES + 1
@@ -90,10 +91,18 @@ def checked_line(
     return _let(F.split(value, ",", -1), with_fields)
 
 
+def _with_outcome(lines: DataFrame, checked: Column) -> DataFrame:
+    """Add the fields of ``checked`` as columns.
+
+    ``inline`` makes them the output of a generator, which filters are not pushed
+    through, so a filter on the outcome never repeats the parse.
+    """
+    return lines.select(*lines.columns, F.inline(F.array(checked)))
+
+
 def parsed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``features``, ``label`` and ``parse_error`` (null when all six fields are numbers)."""
-    out = lines.withColumn("_chk", checked_line(F.col(value_col), labels=False))
-    return out.select(*lines.columns, "_chk.features", "_chk.label", "_chk.parse_error")
+    return _with_outcome(lines, checked_line(F.col(value_col), labels=False)).drop("reason")
 
 
 def validated_lines(
@@ -113,8 +122,7 @@ def validated_lines(
     if file_prefix is not None:
         lines = lines.where(F.col("file_name").startswith(file_prefix))
     chk = checked_line(F.col("value"), finite=finite, non_negative=non_negative)
-    out = lines.withColumn("_chk", chk)
-    return out.select(*lines.columns, "_chk.features", "_chk.label", "_chk.reason")
+    return _with_outcome(lines, chk).drop("parse_error")
 
 
 def loaded(validated: DataFrame) -> DataFrame:
@@ -127,35 +135,24 @@ def quarantined(validated: DataFrame, keep: list[str] | None = None) -> DataFram
 
 
 def strict_examples(lines: DataFrame) -> DataFrame:
-    """Examples as the original loader gives them: any unparsable line fails the job.
+    """Examples of ``lines``, where any unparsable line fails the job.
 
-    The check is an ordinary column expression (``raise_error`` under a ``when``),
-    so the first task that meets a bad line fails the stage and thus the job.
+    The check is a filter, so it runs for every line whatever the caller selects
+    from the result, a mere count included.
     """
     parsed = parsed_lines(lines)
-    guard = F.when(
-        F.col("parse_error").isNotNull(),
-        F.raise_error(
-            F.concat(
-                F.lit("unparsable export line "),
-                F.col("line_id").cast("string"),
-                F.lit(": "),
-                F.col("parse_error"),
-            )
-        ),
-    )
-    return parsed.select(
-        "line_id",
-        F.when(guard.isNull(), F.col("features")).alias("features"),
-        "label",
+    message = F.concat(
+        F.lit("unparsable export line "), F.col("line_id").cast("string"), F.lit(": "), F.col("parse_error")
     )
+    parses = F.when(F.col("parse_error").isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return parsed.where(parses).select("line_id", "features", "label")
 
 
-def write_outcomes(validated: DataFrame, path: str, columns: list[str]) -> tuple[str, str]:
-    """Write loaded and quarantined lines in one pass, partitioned by outcome.
+def write_outcomes(validated: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """Write loaded and quarantined lines in one pass and return the loaded ones.
 
-    Returns the folders of the examples table and the quarantine table.  A rerun
-    replaces both.  One scan and parse of the input feeds both tables.
+    The table at ``path`` is partitioned by ``outcome`` (loaded or quarantined).
+    A rerun replaces it.
     """
     out = validated.select(
         *columns,
@@ -164,5 +161,4 @@ def write_outcomes(validated: DataFrame, path: str, columns: list[str]) -> tuple
         .otherwise(F.lit("quarantined"))
         .alias("outcome"),
     )
-    out.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return f"{path}/outcome=loaded", f"{path}/outcome=quarantined"
+    return write_and_read(out, path, ["outcome"]).where(F.col("outcome") == "loaded")

@@ -1,24 +1,14 @@
 """Continuous versions of the ingest, scoring and metric jobs.
 
-Every stream reads files as they land in a folder, keeps its progress in a
-checkpoint folder and writes through an exactly-once sink: the file sink's
-commit log (append streams) or an idempotent overwrite per micro-batch
-(running aggregates).  Stopping a stream at any point and starting it again
-with the same checkpoint gives the same final tables, with nothing lost or
-written twice.
-
-Re-delivered rows are dropped by streaming deduplication on the full row (or
-the id) together with its event time, under a watermark.  State for a key is
-kept until the watermark passes its event time, so state stays bounded by the
-watermark delay instead of growing with the whole history, while every copy
-arriving within the delay is still recognised.
-
-The event time of a reading is ``received_at``, the moment it arrived, so files
-land in (nearly) ``received_at`` order and the watermark only has to absorb the
-disorder between files of neighbouring batches.  A file that lands more than
-the delay behind the newest arrival would be treated as late and dropped:
-choose ``delay`` above the worst landing lag.  (Readings that were *read* hours
-or weeks before they arrived are not late in this sense.)
+Every stream reads files as they land in a folder and keeps its progress in a
+checkpoint folder.  Stopping a stream at any point and starting it again with
+the same checkpoint gives the same final tables, with nothing lost or written
+twice, in whatever order the files arrive.
+
+Re-delivered rows are dropped against what the output already holds, not within
+a time limit: each micro-batch is deduplicated, then anti-joined with the stored
+rows of the days it touches.  A batch writes below a folder of its own id, so a
+retry replaces its own output and nothing else.
 """
 
 from __future__ import annotations
@@ -28,12 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tripwire.operators import linear_models as lm
 from tripwire.sources import export_lines as el
-from tripwire.sources.readings import READING_COLUMNS, current_labels
+from tripwire.sources.readings import READING_COLUMNS, current_labels, row_digest
 
-DEFAULT_DELAY = "14 days"
+FILES_PER_BATCH = 200  # so that a long history is not one batch
 
 
 @dataclass(frozen=True)
@@ -49,13 +40,11 @@ class StreamPaths:
 
 
 def file_stream(
-    spark: SparkSession, path: str, *, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, *, fmt: str = "parquet", max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the files of ``path`` (a folder or a glob); the schema comes from the current files."""
     schema = spark.read.format(fmt).load(path).schema
-    reader = spark.readStream.format(fmt).schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
 
 
@@ -66,25 +55,59 @@ def _run(writer, once: bool) -> StreamingQuery:
     return query
 
 
-def distinct_readings_stream(readings: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Each distinct delivered reading row once (exact copies share their ``received_at``)."""
-    return readings.select(*READING_COLUMNS).withWatermark("received_at", delay).dropDuplicates()
+def stored_rows(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """Every row that the batches of a stream have written; none before the first."""
+    schema = StructType([*schema.fields, StructField("batch", LongType()), StructField("day", DateType())])
+    path = spark._jvm.org.apache.hadoop.fs.Path(output)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(output)
 
 
-def ingest_readings(
-    readings: DataFrame, paths: StreamPaths, *, delay: str = DEFAULT_DELAY, once: bool = True
-) -> StreamingQuery:
+def append_new(rows: DataFrame, keys: list[str], time: str, paths: StreamPaths, once: bool) -> StreamingQuery:
+    """Append each row whose ``keys`` no earlier row had, partitioned by batch and day of ``time``.
+
+    Copies share their ``time``, so only stored rows of the same days can match.
+    """
+    rows = rows.withColumn("day", F.to_date(time))
+    schema = StructType([f for f in rows.schema.fields if f.name != "day"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            days = [r["day"] for r in batch.select("day").distinct().collect()]
+            stored = stored_rows(spark, paths.output, schema).where(
+                (F.col("batch") != batch_id) & (F.col("day").isin(days) | F.col("day").isNull())
+            )
+            seen = stored.select(*(F.col(k).alias(f"_seen_{k}") for k in keys))
+            same = [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in keys]
+            fresh = batch.dropDuplicates(keys).join(seen, same, "left_anti")
+            fresh.write.mode("overwrite").partitionBy("day").parquet(f"{paths.output}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
+    return _run(writer, once)
+
+
+def with_digest(readings: DataFrame) -> DataFrame:
+    """Delivered readings with two hashes that tell exact copies from corrections."""
+    rows = readings.select(*READING_COLUMNS)
+    return rows.select("*", *row_digest(rows, READING_COLUMNS))
+
+
+READING_KEYS = ["_d1", "_d2"]
+
+
+def ingest_readings(readings: DataFrame, paths: StreamPaths, *, once: bool = True) -> StreamingQuery:
     """Append each distinct reading to the examples table, features packed in sensor order."""
-    rows = distinct_readings_stream(readings, delay).select(
+    rows = with_digest(readings).select(
         "reading_id", "machine_id", "read_at", "received_at",
         F.array("temperature", "vibration", "pressure", "speed", "current").alias("features"),
-        "label", "status_text",
+        "label", "status_text", *READING_KEYS,
     )
-    writer = (
-        rows.writeStream.format("parquet").outputMode("append")
-        .option("path", paths.output).option("checkpointLocation", paths.checkpoint)
-    )
-    return _run(writer, once)
+    return append_new(rows, READING_KEYS, "received_at", paths, once)
 
 
 def ingest_lines(lines: DataFrame, paths: StreamPaths, *, once: bool = True) -> StreamingQuery:
@@ -104,53 +127,32 @@ def ingest_lines(lines: DataFrame, paths: StreamPaths, *, once: bool = True) ->
 
 
 def score_readings(
-    readings: DataFrame,
-    model: lm.StoredModel,
-    paths: StreamPaths,
-    *,
-    delay: str = DEFAULT_DELAY,
-    once: bool = True,
+    readings: DataFrame, model: lm.StoredModel, paths: StreamPaths, *, once: bool = True
 ) -> StreamingQuery:
     """Score each distinct delivered reading with a stored linear model as it arrives."""
-    scored = lm.score(distinct_readings_stream(readings, delay), model)
-    writer = (
-        scored.select("reading_id", "received_at", "score", "prediction")
-        .writeStream.format("parquet").outputMode("append")
-        .option("path", paths.output).option("checkpointLocation", paths.checkpoint)
-    )
-    return _run(writer, once)
+    scored = lm.score(with_digest(readings), model)
+    rows = scored.select("reading_id", "received_at", "score", "prediction", *READING_KEYS)
+    return append_new(rows, READING_KEYS, "received_at", paths, once)
 
 
-def confusion_cells(
-    outputs: DataFrame,
-    labels: DataFrame,
-    paths: StreamPaths,
-    *,
-    delay: str = DEFAULT_DELAY,
-    once: bool = True,
+def log_predictions(
+    outputs: DataFrame, labels: DataFrame, paths: StreamPaths, *, once: bool = True
 ) -> StreamingQuery:
-    """Running confusion counts per scorer from streamed logged predictions.
+    """Append each logged prediction with its reading's label once, to be counted into cells.
 
     ``labels`` is a static ``reading_id, label`` table (the current labels,
     written once before the stream starts, so micro-batches join against stored
-    files instead of recomputing them).  A re-delivered ``score_id`` is counted
-    once.  Each micro-batch replaces the cell table with the complete counts,
-    which makes the write idempotent when a batch is retried after a failure.
+    files instead of recomputing them).
     """
     logged = outputs.select("score_id", "reading_id", "scorer", "scored_at", "prediction")
-    deduped = logged.withWatermark("scored_at", delay).dropDuplicates(["score_id", "scored_at"])
-    joined = deduped.where(F.col("prediction").isNotNull()).join(labels, on="reading_id")
-    cells = joined.groupBy("scorer", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    target = paths.output
+    joined = logged.where(F.col("prediction").isNotNull()).join(labels, on="reading_id")
+    rows = joined.select("score_id", "scorer", "scored_at", "label", "prediction")
+    return append_new(rows, ["score_id"], "scored_at", paths, once)
 
-    def write_cells(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(target)
 
-    writer = (
-        cells.writeStream.outputMode("complete").foreachBatch(write_cells)
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    return _run(writer, once)
+def confusion_cells(logged: DataFrame) -> DataFrame:
+    """Confusion counts per scorer of the predictions logged so far."""
+    return logged.groupBy("scorer", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
 
 
 def static_labels(readings: DataFrame) -> DataFrame:
