@@ -102,7 +102,9 @@ def fitted_rates(documents: DataFrame, weights: dict[str, float], least: float)
         rated = rated.withColumn("rate", F.greatest(F.lit(float(least)), F.col("rate") + change))
         if turn % 10 == 9:
             rated = cut_lineage(rated)
-        have = expected(rated)
+        before, have = have, expected(rated)
+        if max(abs(a - b) for a, b in zip(before, have)) <= CLOSE * total / 100:  # held back by the least rate
+            break
     return cut_lineage(rated.select("probabilities", "rate"))
 
 
