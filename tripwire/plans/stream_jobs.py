@@ -25,8 +25,8 @@ def table_files(tables_dir: str, name: str) -> str:
 
 
 def arrival_lag_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per machine, how far deliveries trail their read time and how many would
-    fall behind a deduplication watermark of 1 hour, 6 hours, 1, 7 or 14 days."""
+    """Per machine, how far deliveries trail their read time and how many arrive more
+    than 1 hour, 6 hours, 1, 7 or 14 days after the reading."""
     return arrival_lag(tables.table(spark, tables_dir, tables.READINGS), ["machine_id"])
 
 
