@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwire.llm.tokens import word_encoder
+from tripwire.workspace import cut_lineage
 
 LENGTHS_PER_BAND = 1024
 
@@ -38,8 +39,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     all distinct lengths.
     """
     counted = (
-        lengths.groupBy("length")
-        .agg(F.count("*").alias("documents"))
+        cut_lineage(lengths.groupBy("length").agg(F.count("*").alias("documents")))  # read twice below
         .withColumn("tokens", F.col("length") * F.col("documents"))
         .withColumn("__band", F.floor(F.col("length") / LENGTHS_PER_BAND))
     )
