@@ -1,12 +1,7 @@
 """How far behind their read time readings arrive, per machine.
 
-A stream that deduplicates on event time keeps state until its watermark (the
-newest event time seen, minus a delay) passes a row's event time; a copy that
-lands later than that is no longer recognised.  While traffic is current, the
-newest event time is about the arrival time, so a delivery whose arrival lag
-(``received_at - read_at``) exceeds the delay is one the stream would treat as
-late.  This table counts such deliveries for a set of candidate delays, so the
-delay can be chosen from the data rather than guessed.
+The lag of a delivery is ``received_at - read_at``.  The table counts deliveries
+that exceed a set of lags, to show which machines report late and how late.
 
 One ``groupBy`` with partial aggregation before the shuffle: a machine holding
 a large share of the rows sends one partial row per task, not its rows.
@@ -20,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Candidate watermark delays: (column suffix, length in seconds).
+# Lags that are counted: (column suffix, length in seconds).
 DELAYS = [("1h", 3_600), ("6h", 21_600), ("1d", 86_400), ("7d", 604_800), ("14d", 1_209_600)]
 
 _MICROS_PER_HOUR = 3_600_000_000
