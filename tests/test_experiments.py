@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from operator import mul
+
 import pytest
 
 from tests.conftest import data_dir
 from tripwire.plans import export_jobs as xj
 from tripwire.plans import model_jobs as mj
+from tripwire.sources.tables import SENSOR_COLUMNS
 
 
 def _report(df):
@@ -66,3 +70,33 @@ def test_compare_model_families(spark):
     nb = _report(mj.naive_bayes_experiment(spark, data_dir("sf0.01")))
     nb_row = next(r for r in rows if r["family"] == "naive_bayes")
     assert nb_row["accuracy"] == pytest.approx(nb[("accuracy", None, None)])
+
+
+def test_one_svm_fit_serves_both_caps(spark):
+    shared = {r["cap"]: r for r in mj.svm_experiment_shared_fit(spark, data_dir("sf0.001")).collect()}
+    alone = mj.svm_experiment_100(spark, data_dir("sf0.001")).first()
+    assert set(shared) == {100, 1000}
+    assert list(shared[100]["weights"]) == pytest.approx(list(alone["weights"]), rel=1e-9)
+    for column in ("iterations", "n_train", "n_test"):
+        assert shared[100][column] == alone[column]
+    assert shared[100]["area_under_roc"] == pytest.approx(alone["area_under_roc"])
+
+
+def test_stored_copies_score_like_the_fitted_models(spark):
+    tiny = data_dir("sf0.001")
+    weights = [r["weight"] for r in mj.fit_svm(spark, tiny).orderBy("feature_index").collect()]
+    coefficients = [r["coefficient"] for r in mj.fit_logistic(spark, tiny).orderBy("feature_index").collect()]
+    sensors = spark.read.parquet(f"{tiny}/readings.parquet").select("reading_id", "received_at", *SENSOR_COLUMNS)
+    latest = {r["reading_id"]: r for r in sensors.orderBy("received_at").collect()}
+    rows = mj.store_fitted_linear_models(spark, tiny).collect()
+    assert len(rows) == len({r["reading_id"] for r in rows}) > 1000
+    for r in rows:
+        x = [latest[r["reading_id"]][c] for c in SENSOR_COLUMNS]
+        if None in x:
+            assert r["svm_score"] is r["logistic_score"] is r["logistic_prediction"] is None
+        elif any(map(math.isnan, x)):
+            assert math.isnan(r["svm_score"]) and math.isnan(r["logistic_score"]) and r["logistic_prediction"] == 0.0
+        else:
+            assert r["svm_score"] == pytest.approx(sum(map(mul, weights, x)), rel=1e-6, abs=1e-6)
+            z = sum(map(mul, coefficients, x))
+            assert r["logistic_score"] == pytest.approx(1 / (1 + math.exp(-max(min(z, 700), -700))), abs=1e-6)

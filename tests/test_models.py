@@ -165,3 +165,31 @@ def test_stored_model_rules(spark):
     assert logit[1]["score"] == pytest.approx(0.5) and logit[1]["prediction"] == 0.0
     margins = lm.margins_all(readings, models).collect()
     assert sorted({r["model_id"] for r in margins}) == [1]
+
+
+def test_svm_fit_at_a_smaller_cap_and_session_settings(spark):
+    x, y = noisy_rows(300)
+    rows, before = frame(spark, x, y), spark.conf.get("spark.sql.adaptive.enabled")
+    long, short = fit_svm(rows, cap=60), fit_svm(rows, cap=20)
+    assert long.at(20).iterations == short.iterations
+    assert long.at(20).weights == pytest.approx(short.weights, rel=1e-9)
+    assert long.at(100).weights == long.weights
+    assert spark.conf.get("spark.sql.adaptive.enabled") == before
+
+
+def test_evaluate_models_by_hand(spark):
+    kinds = "model_id long, family string, weights array<double>, intercept double, threshold double"
+    models = spark.createDataFrame(
+        [(1, "svm", [1.0, 0.0, 0.0, 0.0, 0.0], 0.0, 2.5), (2, "logistic", [-1.0, 0.0, 0.0, 0.0, 0.0], 0.0, None),
+         (3, "svm", [1.0, None, 0.0, 0.0, 0.0], 0.0, 0.0), (4, "logistic", [1.0, 0.0, 0.0, 0.0, 0.0], -9.0, 0.5)],
+        kinds,
+    )
+    readings = spark.createDataFrame(
+        [(v, 0.0, 0.0, 0.0, 0.0, y) for v, y in [(1.0, 0.0), (2.0, 1.0), (3.0, 0.0), (4.0, 1.0)]],
+        "temperature double, vibration double, pressure double, speed double, current double, label double",
+    )
+    found = {r["model_id"]: tuple(r)[1:] for r in lm.evaluate_models(readings, models).collect()}
+    assert set(found) == {1, 2, 4}
+    assert found[1] == pytest.approx((4, 2, 0.75, 0.5 + (0.5 + 2 / 3) / 4, 0.5, 0.5, 0.5, 0.5))
+    assert found[2][:3] == pytest.approx((4, 2, 0.25)) and found[2][4:] == (None,) * 4
+    assert found[4][4:] == (0.5, 0.0, 1.0, 0.0)

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwire.operators import threshold_curves as tc
 from tripwire.sources.tables import SENSOR_COLUMNS
+from tripwire.workspace import cut_lineage, write_and_read
 
 MAX_MODELS_INLINED = 10_000
 
@@ -44,6 +46,16 @@ def load_stored_model(models: DataFrame, model_id: int, n_features: int = 5) ->
     return model
 
 
+def save_models(spark: SparkSession, models: dict[str, StoredModel], path: str) -> DataFrame:
+    """Write fitted models, keyed by name, as a table of stored models and read it back."""
+    rows = [(m.model_id, name, m.family, list(m.weights), m.intercept, m.threshold) for name, m in models.items()]
+    table = spark.createDataFrame(
+        rows,
+        "model_id long, model_name string, family string, weights array<double>, intercept double, threshold double",
+    )
+    return write_and_read(table.withColumn("trained_at", F.current_timestamp()), path)
+
+
 def margin(model: StoredModel, columns: list[str] = SENSOR_COLUMNS) -> Column:
     """``intercept + dot(weights, x)``: null with a null input, NaN with a NaN input."""
     total = F.lit(model.intercept)
@@ -80,9 +92,10 @@ def score(df: DataFrame, model: StoredModel, columns: list[str] = SENSOR_COLUMNS
     )
 
 
-def usable_svm_models(models: DataFrame, n_features: int = 5) -> list[StoredModel]:
+def usable_models(models: DataFrame, n_features: int = 5) -> list[StoredModel]:
+    """Models with exactly ``n_features`` weights, none of them null."""
     rows = (
-        models.where((F.col("family") == "svm") & (F.size("weights") == n_features))
+        models.where((F.size("weights") == n_features) & F.forall("weights", lambda w: w.isNotNull()))
         .limit(MAX_MODELS_INLINED + 1)
         .collect()
     )
@@ -93,7 +106,7 @@ def usable_svm_models(models: DataFrame, n_features: int = 5) -> list[StoredMode
 
 def margins_all(readings: DataFrame, models: DataFrame) -> DataFrame:
     """``reading_id, model_id, margin`` for every reading and usable SVM model."""
-    usable = usable_svm_models(models)
+    usable = usable_models(models.where(F.col("family") == "svm"))
     if not usable:
         return readings.sparkSession.createDataFrame(
             [], "reading_id bigint, model_id bigint, margin double"
@@ -105,3 +118,46 @@ def margins_all(readings: DataFrame, models: DataFrame) -> DataFrame:
     return readings.select("reading_id", F.explode(per_model).alias("_m")).select(
         "reading_id", "_m.model_id", "_m.margin"
     )
+
+
+def evaluate_models(examples: DataFrame, models: DataFrame) -> DataFrame:
+    """Curve areas and class metrics of every usable model on labelled examples.
+
+    ``examples`` holds the sensor columns, all finite, and a 0/1 ``label``.  Every
+    distinct margin is a threshold of the curves.  accuracy, precision_1, recall_0
+    and recall_1 judge the model's own threshold and are null without one.  A
+    recall is null if its class does not occur.  Without examples there are no rows.
+    """
+    usable = usable_models(models)
+    per_model = [
+        F.struct(
+            F.lit(m.model_id).cast("long").alias("model_id"),
+            margin(m).alias("score"),
+            prediction_expression(m, score_expression(m)).alias("prediction"),
+        )
+        for m in usable
+    ]
+    kind = "array<struct<model_id: bigint, score: double, prediction: double>>"
+    examples = cut_lineage(examples.select("label", *SENSOR_COLUMNS))  # scored twice below
+    scored = examples.select("label", F.inline(F.array(*per_model).cast(kind)))
+    predicted, label = F.col("prediction"), F.col("label")
+
+    def share(right: Column, of: Column) -> Column:
+        return F.try_divide(F.count_if(right), F.count_if(of))
+
+    judged = scored.groupBy("model_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(label == 1).alias("n_pos"),
+        F.avg((predicted == label).cast("double")).alias("accuracy"),
+        F.when(F.count(predicted) > 0, F.coalesce(share((predicted == 1) & (label == 1), predicted == 1), F.lit(0.0)))
+        .alias("precision_1"),
+        *(
+            F.when(F.count(predicted) > 0, share((predicted == c) & (label == c), label == c)).alias(f"recall_{c}")
+            for c in (0, 1)
+        ),
+    )
+    areas = tc.curve_areas(tc.threshold_counts(scored, ["model_id"]), ["model_id"])
+    return judged.join(areas.select("model_id", "area_under_roc", "area_under_pr"), "model_id").select(
+        "model_id", "n_rows", "n_pos", "area_under_roc", "area_under_pr",
+        "accuracy", "precision_1", "recall_0", "recall_1",
+    )

@@ -37,6 +37,11 @@ class SvmFit:
     n_rows: int
     trace: list[tuple[int, list[float], float, float]] = field(default_factory=list)
 
+    def at(self, cap: int) -> SvmFit:
+        """The fit that a smaller ``cap`` would have given, read from the trace."""
+        trace = self.trace[:cap]
+        return SvmFit(trace[-1][1] if trace else self.weights, len(trace), self.n_rows, trace)
+
 
 def fit_svm(
     examples: DataFrame,
@@ -61,23 +66,22 @@ def fit_svm(
     # iteration to the next.
     rows = examples.select(*xs, (F.col(label) * 2.0 - 1.0).alias("y"), F.lit(0).alias("o"))
     rows, n = _cached_compact(rows, rows_per_partition)
-    spark = examples.sparkSession
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
+    # A global sum over cached rows has nothing to re-plan at run time; adaptive
+    # execution would only add a stage boundary to every one of up to a thousand
+    # short jobs.  A session of its own leaves the caller's settings alone.
+    session = examples.sparkSession.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    view = f"svm_rows_{uuid.uuid4().hex}"
     try:
         w = [0.0] * n_features
         trace: list[tuple[int, list[float], float, float]] = []
         if n == 0:
             return SvmFit(w, 0, 0, trace)
-        # A global sum over cached rows has nothing to re-plan at run time; adaptive
-        # execution would only add a stage boundary to every one of up to a
-        # thousand short jobs.
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
-        view = f"svm_rows_{uuid.uuid4().hex}"
-        rows.createOrReplaceTempView(view)
+        rows.createOrReplaceGlobalTempView(view)
         t = 0
         while t < cap:
             t += 1
-            res = spark.sql(_gradient_query(view, w)).collect()[0]
+            res = session.sql(_gradient_query(f"global_temp.{view}", w)).collect()[0]
             g = [(res[f"g{j}"] or 0.0) / n for j in range(n_features)]
             eta = step / math.sqrt(t)
             new = [wj * (1.0 - reg * eta) - eta * gj for wj, gj in zip(w, g)]
@@ -87,10 +91,9 @@ def fit_svm(
             w = new
             if t > 1 and diff < tol * max(norm, 1.0):
                 break
-        spark.catalog.dropTempView(view)
         return SvmFit(w, t, n, trace)
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        session.catalog.dropGlobalTempView(view)
         rows.unpersist()
 
 

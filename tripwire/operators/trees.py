@@ -21,8 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_NODES_COLLECTED = 1 << 16
-
 
 @dataclass
 class Node:
@@ -37,8 +35,6 @@ class Node:
 
 
 def _nodes_from_rows(rows) -> dict[int, Node]:
-    if len(rows) > MAX_NODES_COLLECTED:
-        raise ValueError(f"tree has {len(rows)} nodes, more than {MAX_NODES_COLLECTED}")
     out = {}
     for r in rows:
         leaf = r["leftChild"] < 0

@@ -14,6 +14,7 @@ reuse the parsed rows instead of re-parsing text.
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,10 @@ from tripwire.operators import threshold_curves as tc
 from tripwire.operators import trees
 from tripwire.operators.naive_bayes import fit_naive_bayes
 from tripwire.operators.splits import TEST, TRAIN, sample, subtract_rows, with_part
-from tripwire.operators.svm import fit_svm, margins
+from tripwire.operators.svm import SvmFit, fit_svm, margins
 from tripwire.sources import export_lines as el
 from tripwire.sources.text_files import csv_fields, prepare_features
-from tripwire.workspace import write_and_read, write_table
+from tripwire.workspace import cut_lineage, write_and_read, write_table
 
 HOT_MACHINE = "machine_0001_balanced/"
 ALL_MACHINES = "all_machines_balanced/"
@@ -213,7 +214,36 @@ def svm_experiment(
     examples = load_examples(spark, lines, out_dir, file_prefix=preset.file_prefix)
     train = sample(examples, "line_id", preset.seed, preset.train_share)
     test = subtract_rows(examples, train, ["features", "label"])
-    fit = fit_svm(train, cap=preset.params.get("cap", 100))
+    return svm_report(spark, test, fit_svm(train, cap=preset.params.get("cap", 100)), out_dir)
+
+
+def svm_experiment_at_caps(
+    spark: SparkSession, lines: DataFrame, preset: Preset, caps: list[int], out_dir: str
+) -> DataFrame:
+    """The SVM experiment for several iteration caps from one fit, one row per ``cap``.
+
+    Also writes the weights after every iteration (``<out_dir>/weight_trace``) and
+    the curves of each cap (``<out_dir>/cap_<cap>``).
+    """
+    examples = load_examples(spark, lines, out_dir, file_prefix=preset.file_prefix)
+    train = sample(examples, "line_id", preset.seed, preset.train_share)
+    test = cut_lineage(subtract_rows(examples, train, ["features", "label"]))
+    fit = fit_svm(train, cap=max(caps))
+    write_table(trace_frame(spark, fit), f"{out_dir}/weight_trace")
+    reports = [
+        svm_report(spark, test, fit.at(cap), f"{out_dir}/cap_{cap}").select(F.lit(cap).alias("cap"), "*") for cap in caps
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def trace_frame(spark: SparkSession, fit: SvmFit) -> DataFrame:
+    return spark.createDataFrame(
+        fit.trace, "iteration int, weights array<double>, step double, hinge_share double"
+    )
+
+
+def svm_report(spark: SparkSession, test: DataFrame, fit: SvmFit, out_dir: str) -> DataFrame:
+    """Write the threshold curves of a fit on ``test`` and return weights, sizes and areas."""
     scores = margins(test, fit.weights).select("score", "label")
     counts_path = write_table(tc.threshold_counts(scores), f"{out_dir}/threshold_counts")
     counts = spark.read.parquet(counts_path)

@@ -6,6 +6,9 @@ go below the session's output folder.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +81,12 @@ def svm_experiment_1000(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _experiment(spark, tables_dir, "svm_1000")
 
 
+def svm_experiment_shared_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SVM experiment at 100 and at 1,000 iterations from a single fit, one row per cap."""
+    out_dir = table_path(spark, source_key(tables_dir), "experiments", "svm_shared_fit")
+    return ex.svm_experiment_at_caps(spark, _lines(spark, tables_dir), ex.PRESETS["svm_1000"], [100, 1000], out_dir)
+
+
 def naive_bayes_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multinomial naive Bayes on all machines' export with a 70/30 split."""
     return _experiment(spark, tables_dir, "naive_bayes")
@@ -148,16 +157,18 @@ def compare_model_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _labelled_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current readings with five finite sensor values and a 0/1 label."""
+    finite = (F.col(c).isNotNull() & is_finite(F.col(c)) for c in tables.SENSOR_COLUMNS)
+    current = current_readings(tables.table(spark, tables_dir, tables.READINGS))
+    return current.where(reduce(and_, finite, F.col("label").isin(0.0, 1.0)))
+
+
 def naive_bayes_on_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes on current typed readings, split by reading_id (70/30, seed 11)."""
-    cur = current_readings(tables.table(spark, tables_dir, tables.READINGS))
     x = [F.col(c) for c in tables.SENSOR_COLUMNS]
-    ok = F.col("label").isin(0.0, 1.0)
-    for v in x:
-        ok = ok & v.isNotNull() & is_finite(v) & (v >= 0)
-    examples = cur.where(ok).select(
-        F.col("reading_id").alias("line_id"), F.array(*x).alias("features"), "label"
-    )
+    rows = _labelled_readings(spark, tables_dir).where(reduce(and_, (v >= 0 for v in x)))
+    examples = rows.select(F.col("reading_id").alias("line_id"), F.array(*x).alias("features"), "label")
     train, test = _parts(examples, 0.7)
     model = fit_naive_bayes(train)
     return cm.report(cm.cells(model.transform(test)))
@@ -190,10 +201,7 @@ def fit_svm(spark: SparkSession, tables_dir: str, cap: int = 100) -> DataFrame:
 def svm_weight_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SVM weights, step size and hinge share after every iteration (cap 1,000)."""
     train = sample(model_examples(spark, tables_dir, ex.HOT_MACHINE), "line_id", 11, 0.6)
-    fit = run_svm(train, cap=1000)
-    return spark.createDataFrame(
-        fit.trace, "iteration int, weights array<double>, step double, hinge_share double"
-    )
+    return ex.trace_frame(spark, run_svm(train, cap=1000))
 
 
 def svm_on_libsvm_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,3 +303,34 @@ def svm_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw margins of every current reading under every usable stored SVM model."""
     cur = current_readings(tables.table(spark, tables_dir, tables.READINGS))
     return lm.margins_all(cur, tables.table(spark, tables_dir, tables.STORED_MODELS))
+
+
+def evaluate_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas, accuracy, precision and recall of every usable stored model on labelled current readings."""
+    return lm.evaluate_models(
+        _labelled_readings(spark, tables_dir), tables.table(spark, tables_dir, tables.STORED_MODELS)
+    )
+
+
+def store_fitted_linear_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the SVM and the logistic model on the hot machine, store both, and score current
+    readings with the stored copies: svm_score, logistic_score and logistic_prediction."""
+    out_dir = table_path(spark, source_key(tables_dir), "models", "linear")
+    examples = ex.load_examples(spark, _lines(spark, tables_dir), out_dir, file_prefix=ex.HOT_MACHINE)
+    train = sample(examples, "line_id", 11, 0.6)
+    coefficients = tuple(map(float, _fit_ml(est.logistic(), train).coefficients))
+    fitted = {
+        "hot_machine_svm": lm.StoredModel(1, "svm", tuple(run_svm(train, cap=100).weights), 0.0, None),
+        "hot_machine_logistic": lm.StoredModel(2, "logistic", coefficients, 0.0, 0.5),
+    }
+    stored = lm.save_models(spark, fitted, f"{out_dir}/stored_models")
+    svm, logistic = (lm.load_stored_model(stored, model.model_id) for model in fitted.values())
+    current = current_readings(tables.table(spark, tables_dir, tables.READINGS))
+    score = lm.score_expression(logistic)
+    return current.select(
+        "reading_id",
+        "machine_id",
+        lm.score_expression(svm).alias("svm_score"),
+        score.alias("logistic_score"),
+        lm.prediction_expression(logistic, score).alias("logistic_prediction"),
+    )
