@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from operator import mul
 
 import pytest
 
 from tests.conftest import data_dir
+from tripwire.plans import experiments as ex
 from tripwire.plans import export_jobs as xj
 from tripwire.plans import model_jobs as mj
 from tripwire.sources.tables import SENSOR_COLUMNS
@@ -72,14 +74,17 @@ def test_compare_model_families(spark):
     assert nb_row["accuracy"] == pytest.approx(nb[("accuracy", None, None)])
 
 
-def test_one_svm_fit_serves_both_caps(spark):
-    shared = {r["cap"]: r for r in mj.svm_experiment_shared_fit(spark, data_dir("sf0.001")).collect()}
-    alone = mj.svm_experiment_100(spark, data_dir("sf0.001")).first()
-    assert set(shared) == {100, 1000}
-    assert list(shared[100]["weights"]) == pytest.approx(list(alone["weights"]), rel=1e-9)
-    for column in ("iterations", "n_train", "n_test"):
-        assert shared[100][column] == alone[column]
-    assert shared[100]["area_under_roc"] == pytest.approx(alone["area_under_roc"])
+def test_one_svm_fit_serves_several_caps(spark, tmp_path):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/reading_lines.parquet")
+    preset = ex.PRESETS["svm_100"]
+    shared = ex.svm_experiment_at_caps(spark, lines, preset, [10, 30], f"{tmp_path}/shared")
+    assert shared.columns[0] == "cap" and shared.count() == 2
+    assert spark.read.parquet(f"{tmp_path}/shared/weight_trace").count() == 30
+    for row in shared.collect():
+        alone = ex.svm_experiment(spark, lines, replace(preset, params={"cap": row["cap"]}), f"{tmp_path}/alone").first()
+        assert list(row["weights"]) == pytest.approx(list(alone["weights"]), rel=1e-9)
+        assert tuple(row)[2:5] == tuple(alone)[1:4]
+        assert tuple(row)[5:] == pytest.approx(tuple(alone)[4:])
 
 
 def test_stored_copies_score_like_the_fitted_models(spark):
