@@ -24,10 +24,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group with close fingerprints."""
+    """The document with the smallest doc_id of each group with close fingerprints.
+
+    Repeated rows count once.  Documents without doc_id cannot be told apart by
+    it, so only their exact copies go.
+    """
     found = fingerprints.near_duplicates(docs, shingle=3, radius=2)
-    firsts = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    later = found.groupBy("doc_id").agg(F.min(F.col("doc_id") != F.col("component_id")).alias("later")).where("later")
+    kept = docs.join(later.select("doc_id"), "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,11 +43,16 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document at least once, and as often as the wanted mix of domains asks for."""
+    """Every document at least once, and as often as the wanted mix of domains asks for.
+
+    Documents without doc_id occur as often as they do in ``docs``.
+    """
     labelled = jobs.domain_labels(jobs.table(spark, tables_dir, "labels"))
-    copies = mixing.mix(docs, labelled, jobs.DOMAIN_WEIGHTS, least=1).select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    mixed = mixing.mix(docs, labelled, jobs.DOMAIN_WEIGHTS, least=1)
+    copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("__copies"))
+    times = F.array_repeat(F.lit(0), F.coalesce("__copies", F.lit(1)))
+    repeated = docs.join(copies, "doc_id", "left").select(*docs.columns, F.explode(times).alias("__copy"))
+    return repeated.drop("__copy")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -186,7 +186,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     Documents are linked if their fingerprints differ in at most ``radius``
     bits; ``component_id`` is the smallest doc_id reachable over such links,
     the document itself included.  Texts without words, null ones included,
-    share the fingerprint 0.  Repeated rows stay repeated.
+    share the fingerprint 0.  Repeated rows stay repeated.  A component of
+    documents without doc_id has a null component_id.
     """
     marked = cut_lineage(document_fingerprints(docs, shingle))
     firsts = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))

@@ -8,7 +8,6 @@ the likelihood by more than its penalty.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,6 @@ MAX_LABELLED = 5_000  # training documents per language, about
 ROUNDS = 12
 OVERLAP = 3.0  # neighbouring n-grams share bytes, so they count as fewer independent ones
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_slots(text: str) -> np.ndarray:
@@ -50,7 +48,7 @@ class LanguageModels:
 
         Empty for a text that is null or has no letter.
         """
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return {}
         slots = np.sort(gram_slots(text), kind="stable")
         starts = np.flatnonzero(np.concatenate([[True], slots[1:] != slots[:-1]]))
@@ -79,7 +77,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModels:
     The sample depends on doc_id alone.  The driver gets one count per language
     and n-gram slot.
     """
-    labelled = labelled.where("lang is not null and text is not null")
+    labelled = labelled.select("doc_id", "lang", "text").where("lang is not null and text is not null")
     totals = labelled.groupBy("lang").agg(F.count("*").alias("total"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     sample = labelled.join(F.broadcast(totals), "lang").where(draw * F.col("total") < MAX_LABELLED)

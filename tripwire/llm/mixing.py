@@ -54,7 +54,7 @@ def domain_probabilities(documents: DataFrame, labelled: DataFrame, domains: lis
     """
     levels = ["symbols", "capitals"]
     counts = (
-        documents.join(labelled.where(F.col("domain").isin(domains)), "doc_id")
+        documents.join(labelled.select("doc_id", "domain").where(F.col("domain").isin(domains)), "doc_id")
         .groupBy("domain", *levels)
         .count()
         .collect()

@@ -130,11 +130,12 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give each row of ``pieces`` a ``sequence_id`` and its ``offset`` in that sequence.
 
     ``pieces`` needs a ``length`` of 1 to ``capacity``; its other columns are
-    kept.  Rows of equal length are interchangeable, so they are ranked within
+    kept, unless they have the names of the two new ones.  Rows of equal length are interchangeable, so they are ranked within
     the partitions they lie in, and partition totals shift these ranks: a length
     that a third of all rows share is never gathered in one task.  The driver
     sees one count per length.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     stored = cut_lineage(pieces.withColumn("__part", F.spark_partition_id()))
     totals = stored.groupBy("length", "__part").agg(F.count("*").alias("__n"))
     counts = {r["length"]: r["n"] for r in totals.groupBy("length").agg(F.sum("__n").alias("n")).collect()}

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from pyspark.sql import types as T
 
 CHUNK_BYTES = 8 << 20
 BUCKET_BYTES = 32 << 20
+LAST = np.iinfo(np.int64).max  # where documents without doc_id come in the order
+
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
@@ -177,11 +180,16 @@ def ask_full(chunk: pa.Table, answers: pa.Table | None, window: int, buckets: in
     number, chunk = chunk["chunk"][0].as_py(), texts_in_order(chunk)
     rows, _, hashes, checks = full_windows(chunk, window, window // 2, repeated)
     first = first_rows(hashes, checks)
-    return by_bucket(number, buckets, hashes[first], checks[first], chunk["doc_id"].to_numpy()[rows[first]])
+    docs = pc.fill_null(chunk["doc_id"], LAST).to_numpy()
+    return by_bucket(number, buckets, hashes[first], checks[first], docs[rows[first]])
 
 
 def answer_full(bucket: pa.Table) -> pa.Table:
-    """Send each chunk those of its windows that an earlier document of another chunk has."""
+    """Send each chunk those of its windows that an earlier document of another chunk has.
+
+    Chunks decide between documents without doc_id.
+    """
+    bucket = bucket.sort_by("chunk")
     asked = [unpacked(bucket[name], kind) for name, kind in (("hashes", "<u8"), ("checks", "<u4"), ("docs", "<i8"))]
     hashes, checks, docs = (np.concatenate(column) for column in asked)
     order = np.argsort(docs, kind="stable")
@@ -248,14 +256,15 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
     Returns the rows of ``docs`` with the kept words, joined by one space, as
     ``text``, and with ``n_words`` (before) and ``n_removed``; input columns of
     these two names are replaced.  A null text has no words and becomes empty.
-    Of repeated rows, the later ones lose what the first one keeps.
+    Of repeated rows, the later ones lose what the first one keeps.  Documents
+    without doc_id come after all others, in an order of their own.
     """
     rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     # Each step reads the same chunks, so Spark shuffles the texts once and reuses that.
     chunks = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(size // CHUNK_BYTES + 1)).alias("chunk"),
+        F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(size // CHUNK_BYTES + 1)).alias("chunk"),
         F.col("doc_id").cast("long"),
         F.col("text").cast("string"),
         F.struct(F.lit(True).alias("__row"), *rest).alias("rest"),
