@@ -7,11 +7,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir, normalized
-from tripwire.plans.stream_jobs import merge_current_readings, read_store
+from tests.conftest import assert_same_rows, data_dir, duck, normalized
+from tripwire.plans.stream_jobs import late_arrivals, merge_current_readings, read_store
+from tripwire.plans.stream_sql import LATE_ARRIVALS_SQL
 from tripwire.sources import tables
 from tripwire.sources.readings import READING_COLUMNS, current_and_conflicts
 from tripwire.streaming import jobs as sj
+from tripwire.workspace import latest_version, write_version
 
 
 def _rows(df):
@@ -28,10 +30,34 @@ def test_merge_in_batches_equals_one_merge(spark):
     once_cur, once_conf = current_and_conflicts(readings)
     assert _rows(batched_cur) == _rows(once_cur)
     assert _rows(batched_conf) == _rows(once_conf)
+    versions = os.listdir(f"{root}/batched")
     again_cur, again_conf = merge_current_readings(spark, readings.where(part == 1), f"{root}/batched")
+    assert os.listdir(f"{root}/batched") == versions
     assert _rows(again_cur) == _rows(once_cur) and _rows(again_conf) == _rows(once_conf)
 
 
+def test_a_version_cut_short_is_not_read(spark):
+    store = tempfile.mkdtemp(prefix="store-")
+    assert latest_version(spark, store) is None
+    write_version(spark.range(5).withColumn("kind", F.lit("a")), store, ["kind"])
+    os.mkdir(f"{store}/version=2")
+    spark.range(9).write.parquet(f"{store}/version=2/kind=a")
+    assert latest_version(spark, store).count() == 5
+    write_version(spark.range(7).withColumn("kind", F.lit("a")), store, ["kind"])
+    assert latest_version(spark, store).count() == 7
+
+
+def test_late_arrivals_resume(spark):
+    folder = data_dir("sf0.001")
+    readings = tables.table(spark, folder, tables.READINGS)
+    store = tempfile.mkdtemp(prefix="late-")
+    for until in ("2026-02-10 07:00:00", "2026-02-10 19:00:00", "2026-05-01 00:00:00", "2027-01-01 00:00:00"):
+        counts = late_arrivals(readings.where(F.col("received_at") < until), store)
+    want = duck(folder).execute(LATE_ARRIVALS_SQL).fetchall()
+    assert sum(row[2] for row in want) > 0
+    assert_same_rows(counts.collect(), want)
+
+
 def _land_and_run(spark, table, run):
     """Deliver a table in three random parts, copies apart, and run the stream after each."""
     landing = os.path.join(tempfile.mkdtemp(prefix="stream-"), "landing")

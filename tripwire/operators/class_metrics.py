@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ["metric", "label", "prediction", "value"]
@@ -131,3 +131,27 @@ def binary_extras(cell_df: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         ).alias("_m"),
     ).select(*g, F.col("_m.metric").alias("metric"), null_d.alias("label"),
              null_d.alias("prediction"), F.col("_m.value").alias("value"))
+
+
+def binary_summary(cell_df: DataFrame) -> DataFrame:
+    """One row: n_test, n_pos, accuracy, precision_1, recall_0 and recall_1.
+
+    Precision is 0 if class 1 is never predicted.  Figures of a class without
+    rows are null, as is the accuracy without any row.
+    """
+    label, prediction = F.col("label"), F.col("prediction")
+
+    def rows(condition) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    n_pos, n_neg = rows(label == 1), rows(label == 0)
+    hits = rows((label == 1) & (prediction == 1))
+    precision = F.coalesce(F.try_divide(hits, rows(prediction == 1)), F.lit(0.0))
+    return cell_df.agg(
+        rows(F.lit(True)).alias("n_test"),
+        n_pos.alias("n_pos"),
+        F.try_divide(rows(label == prediction), rows(F.lit(True))).alias("accuracy"),
+        F.when(n_pos > 0, precision).alias("precision_1"),
+        F.try_divide(rows((label == 0) & (prediction == 0)), n_neg).alias("recall_0"),
+        F.try_divide(hits, n_pos).alias("recall_1"),
+    )

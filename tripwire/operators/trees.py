@@ -16,6 +16,7 @@ reading node tables to the driver is bounded by the model, not the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,6 +132,20 @@ def leaf_predictions(nodes: dict[int, Node]) -> list[float]:
     return [nodes[i].prediction for i in sorted(nodes) if nodes[i].left is None]
 
 
+def leaf_predictions_at(nodes: dict[int, Node], depths: Sequence[int]) -> list[list[float]]:
+    """For each depth, the predictions of the nodes at which leaves (in preorder) end if the tree is cut there."""
+    found: list[list[float]] = [[] for _ in depths]
+    stack = [[nodes[root_id(nodes)]]]
+    while stack:
+        path = stack.pop()
+        if path[-1].left is None:
+            for predictions, depth in zip(found, depths):
+                predictions.append(path[: depth + 1][-1].prediction)
+        else:
+            stack += [[*path, nodes[path[-1].right]], [*path, nodes[path[-1].left]]]
+    return found
+
+
 def with_votes(
     df: DataFrame, forest_model, trees: dict[int, dict[int, Node]], features: str = "features"
 ) -> DataFrame:

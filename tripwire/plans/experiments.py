@@ -91,22 +91,50 @@ def split_examples(examples: DataFrame, preset: Preset) -> tuple[DataFrame, Data
     ).drop("part")
 
 
+def part_sizes(spark: SparkSession, preset: Preset, out_dir: str) -> tuple[int, int]:
+    """Training and test rows of a class experiment that ran in ``out_dir``."""
+    if preset.family == "perceptron":
+        rows = spark.read.schema("u double, outcome string").parquet(f"{out_dir}/prepared")
+        rows = rows.where(F.col("outcome") == "prepared")
+        in_train = F.col("u") < preset.train_share
+    else:
+        rows = spark.read.schema("line_id long, outcome string").parquet(f"{out_dir}/lines")
+        rows = rows.where(F.col("outcome") == "loaded")
+        in_train = keyed_unit(preset.seed, F.col("line_id")) < preset.train_share
+    return tuple(rows.agg(F.count_if(in_train), F.count_if(~in_train)).first())
+
+
 # ------------------------------------------------------------------ learners
 
 
+def fit_learner(learner, train: DataFrame):
+    """Fit a Spark ML learner; the training rows are cached for the fit only."""
+    data = est.with_vector(train).select(est.VECTOR, "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return learner.fit(data)
+    finally:
+        data.unpersist()
+
+
+def svm_classifier(fit: SvmFit):
+    """Adds ``prediction``: 1 where the margin is above 0."""
+    return lambda df: margins(df, fit.weights).withColumn(
+        "prediction", F.when(F.col("score") > 0, 1.0).otherwise(0.0)
+    ).drop("score")
+
+
 def fit_classifier(spark: SparkSession, family: str, train: DataFrame, model_dir: str):
     """Fit one family; returns a function that adds ``prediction`` to a frame.
 
-    The training rows are cached for the fit only and released afterwards.
+    Without training rows every prediction is null.
     """
+    if train.isEmpty():
+        return lambda df: df.withColumn("prediction", F.lit(None).cast("double"))
     if family == "naive_bayes":
         model = fit_naive_bayes(train)
         return model.transform
     if family == "svm":
-        fit = fit_svm(train, cap=100)
-        return lambda df: margins(df, fit.weights).withColumn(
-            "prediction", F.when(F.col("score") > 0, 1.0).otherwise(0.0)
-        ).drop("score")
+        return svm_classifier(fit_svm(train, cap=100))
     learners = {
         "logistic": est.logistic,
         "tree": est.decision_tree,
@@ -114,11 +142,7 @@ def fit_classifier(spark: SparkSession, family: str, train: DataFrame, model_dir
         "boosted_trees": est.boosted_trees,
         "perceptron": est.perceptron,
     }
-    data = est.with_vector(train).select(est.VECTOR, "label").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = learners[family]().fit(data)
-    finally:
-        data.unpersist()
+    model = fit_learner(learners[family](), train)
     if family == "forest":
         path = f"{model_dir}/forest"
         model.write().overwrite().save(path)
@@ -144,7 +168,7 @@ def class_experiment(
         spark, lines, out_dir, file_prefix=preset.file_prefix, non_negative=preset.non_negative
     )
     train, test = split_examples(examples, preset)
-    if preset.family == "tree":
+    if preset.family == "tree" and not train.isEmpty():
         report = _tree_report(spark, train, test, out_dir)
     else:
         predict = fit_classifier(spark, preset.family, train, f"{out_dir}/model")
@@ -159,11 +183,7 @@ def _tree_report(spark: SparkSession, train: DataFrame, test: DataFrame, out_dir
     The report adds ``test_error`` (wrong / all, null without test rows) to the
     class report.  Predictions are written once and every output reads them.
     """
-    data = est.with_vector(train).select(est.VECTOR, "label").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = est.decision_tree().fit(data)
-    finally:
-        data.unpersist()
+    model = fit_learner(est.decision_tree(), train)
     model_path = f"{out_dir}/tree_model"
     model.write().overwrite().save(model_path)
     nodes = trees.saved_tree_nodes(spark, model_path)
@@ -308,14 +328,6 @@ def prepared_csv_examples(raw: DataFrame, out_dir: str, seed: int = 11) -> DataF
     return written.where(F.col("outcome") == "prepared").select("features", "label", "u")
 
 
-def fit_perceptron_model(train: DataFrame):
-    data = est.with_vector(train).select(est.VECTOR, "label").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return est.perceptron().fit(data)
-    finally:
-        data.unpersist()
-
-
 def perceptron_experiment(raw: DataFrame, out_dir: str) -> DataFrame:
     """Raw CSV fields -> prepared rows -> 60/40 split (seed 1234) -> 5-5-4-3 network -> report.
 
@@ -328,9 +340,8 @@ def perceptron_experiment(raw: DataFrame, out_dir: str) -> DataFrame:
     write_table(prepared.orderBy("u", "label").limit(20), f"{out_dir}/preview")
     train = prepared.where(F.col("u") < preset.train_share)
     test = prepared.where(F.col("u") >= preset.train_share)
-    model = fit_perceptron_model(train)
-    preds = est.predict(model, test, ["label"])
-    report = cm.report(cm.cells(preds))
+    predict = fit_classifier(raw.sparkSession, "perceptron", train, f"{out_dir}/model")
+    report = cm.report(cm.cells(predict(test)))
     return raw.sparkSession.read.parquet(write_table(report, f"{out_dir}/report"))
 
 
@@ -340,7 +351,7 @@ def perceptron_parts(raw: DataFrame, out_dir: str):
     prepared = prepared_csv_examples(raw, out_dir, seed=preset.seed)
     train = prepared.where(F.col("u") < preset.train_share)
     test = prepared.where(F.col("u") >= preset.train_share)
-    return fit_perceptron_model(train), train, test
+    return fit_learner(est.perceptron(), train), train, test
 
 
 def perceptron_weights(raw: DataFrame, out_dir: str) -> DataFrame:

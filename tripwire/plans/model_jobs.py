@@ -9,7 +9,6 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,14 +49,6 @@ def _parts(examples: DataFrame, share: float, seed: int = 11) -> tuple[DataFrame
             parted.where(F.col("part") == TEST).drop("part"))
 
 
-def _fit_ml(learner, train: DataFrame):
-    data = est.with_vector(train).select(est.VECTOR, "label").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return learner.fit(data)
-    finally:
-        data.unpersist()
-
-
 # ------------------------------------------------------------------ experiments
 
 
@@ -157,17 +148,16 @@ def compare_model_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _labelled_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current readings with five finite sensor values and a 0/1 label."""
+def labelled_readings(readings: DataFrame) -> DataFrame:
+    """Current rows among ``readings`` with five finite sensor values and a 0/1 label."""
     finite = (F.col(c).isNotNull() & is_finite(F.col(c)) for c in tables.SENSOR_COLUMNS)
-    current = current_readings(tables.table(spark, tables_dir, tables.READINGS))
-    return current.where(reduce(and_, finite, F.col("label").isin(0.0, 1.0)))
+    return current_readings(readings).where(reduce(and_, finite, F.col("label").isin(0.0, 1.0)))
 
 
 def naive_bayes_on_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes on current typed readings, split by reading_id (70/30, seed 11)."""
     x = [F.col(c) for c in tables.SENSOR_COLUMNS]
-    rows = _labelled_readings(spark, tables_dir).where(reduce(and_, (v >= 0 for v in x)))
+    rows = labelled_readings(tables.table(spark, tables_dir, tables.READINGS)).where(reduce(and_, (v >= 0 for v in x)))
     examples = rows.select(F.col("reading_id").alias("line_id"), F.array(*x).alias("features"), "label")
     train, test = _parts(examples, 0.7)
     model = fit_naive_bayes(train)
@@ -180,7 +170,7 @@ def naive_bayes_on_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the no-intercept, unpenalised logistic regression on the hot machine."""
     train, _ = _parts(model_examples(spark, tables_dir, ex.HOT_MACHINE), 0.6)
-    model = _fit_ml(est.logistic(), train)
+    model = ex.fit_learner(est.logistic(), train)
     coef = [float(c) for c in model.coefficients]
     return spark.createDataFrame(list(enumerate(coef)), "feature_index int, coefficient double")
 
@@ -221,7 +211,7 @@ def fit_naive_bayes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tree_nodes(spark: SparkSession, tables_dir: str, train: DataFrame, name: str):
-    model = _fit_ml(est.decision_tree(), train)
+    model = ex.fit_learner(est.decision_tree(), train)
     path = table_path(spark, source_key(tables_dir), "models", name)
     model.write().overwrite().save(path)
     return trees.saved_tree_nodes(spark, path)
@@ -241,7 +231,7 @@ def tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _forest(spark: SparkSession, tables_dir: str, train: DataFrame, name: str):
-    model = _fit_ml(est.random_forest(), train)
+    model = ex.fit_learner(est.random_forest(), train)
     path = table_path(spark, source_key(tables_dir), "models", name)
     model.write().overwrite().save(path)
     return model, trees.saved_ensemble_nodes(spark, path)
@@ -268,7 +258,7 @@ def predict_forest_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight, size and depth of each of the three boosted trees."""
     train, _ = _parts(model_examples(spark, tables_dir, ex.ALL_MACHINES), 0.7)
-    model = _fit_ml(est.boosted_trees(), train)
+    model = ex.fit_learner(est.boosted_trees(), train)
     rows = [(i, float(w), t.numNodes, t.depth)
             for i, (w, t) in enumerate(zip(model.treeWeights, model.trees))]
     return spark.createDataFrame(rows, "tree_id int, weight double, n_nodes int, depth int")
@@ -308,7 +298,7 @@ def svm_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Areas, accuracy, precision and recall of every usable stored model on labelled current readings."""
     return lm.evaluate_models(
-        _labelled_readings(spark, tables_dir), tables.table(spark, tables_dir, tables.STORED_MODELS)
+        labelled_readings(tables.table(spark, tables_dir, tables.READINGS)), tables.table(spark, tables_dir, tables.STORED_MODELS)
     )
 
 
@@ -318,7 +308,7 @@ def store_fitted_linear_models(spark: SparkSession, tables_dir: str) -> DataFram
     out_dir = table_path(spark, source_key(tables_dir), "models", "linear")
     examples = ex.load_examples(spark, _lines(spark, tables_dir), out_dir, file_prefix=ex.HOT_MACHINE)
     train = sample(examples, "line_id", 11, 0.6)
-    coefficients = tuple(map(float, _fit_ml(est.logistic(), train).coefficients))
+    coefficients = tuple(map(float, ex.fit_learner(est.logistic(), train).coefficients))
     fitted = {
         "hot_machine_svm": lm.StoredModel(1, "svm", tuple(run_svm(train, cap=100).weights), 0.0, None),
         "hot_machine_logistic": lm.StoredModel(2, "logistic", coefficients, 0.0, 0.5),

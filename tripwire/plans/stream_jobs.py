@@ -8,15 +8,16 @@ and adds nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripwire.functions.dates import utc_day
 from tripwire.operators import linear_models as lm
 from tripwire.operators.arrival_lag import arrival_lag
 from tripwire.sources import tables
-from tripwire.sources.readings import READING_COLUMNS, current_and_conflicts
+from tripwire.sources.readings import READING_COLUMNS, current_and_conflicts, row_digest
 from tripwire.streaming import jobs as sj
-from tripwire.workspace import source_key, table_path, write_table
+from tripwire.workspace import latest_version, source_key, table_path, write_table, write_version
 
 
 def table_files(tables_dir: str, name: str) -> str:
@@ -83,45 +84,40 @@ def merge_current_readings(spark: SparkSession, batch: DataFrame, store: str) ->
     same store as merging every batch ever seen at once: any split into batches
     ends in the same tables, and merging a batch twice changes nothing.
 
-    Each merge appends a new version (a partition of the store) and readers take
-    the highest version, so a failed merge leaves the previous version intact.
+    Only rows that are new to the store count: a merge without any leaves the
+    store as it is.  Otherwise it writes a new version, which readers see once it
+    is complete.
     """
-    previous, version = _latest_version(spark, store)
+    previous = latest_version(spark, store)
     rows = batch.select(*READING_COLUMNS)
     if previous is not None:
-        rows = previous.select(*READING_COLUMNS).unionByName(rows)
+        previous = previous.select(*READING_COLUMNS)
+        rows = news(rows, previous)
+        if rows.isEmpty():
+            return read_store(spark, store)
+        rows = previous.unionByName(rows)
     current, conflicts = current_and_conflicts(rows)
-    tagged = current.withColumn("kind", F.lit("current")).unionByName(
-        conflicts.withColumn("kind", F.lit("conflict"))
-    )
-    tagged.withColumn("version", F.lit(version + 1)).write.mode("append").partitionBy(
-        "version", "kind"
-    ).parquet(store)
+    tagged = current.withColumn("kind", F.lit("current")).unionByName(conflicts.withColumn("kind", F.lit("conflict")))
+    write_version(tagged, store, ["kind"])
     return read_store(spark, store)
 
 
-def _latest_version(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
-    try:
-        stored = spark.read.parquet(store)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None, 0
-        raise
-    latest = stored.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None, 0
-    return stored.where(F.col("version") == latest).drop("version", "kind"), int(latest)
+def news(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows that neither equal a stored row nor are older than their reading's stored one."""
+    digest = row_digest(rows, READING_COLUMNS)
+    known = stored.select(
+        "reading_id", F.col("received_at").alias("_at"), *(d.alias(f"_s{i}") for i, d in enumerate(digest))
+    )
+    told = rows.select("*", *digest)
+    equal = (F.col("_d1") == F.col("_s0")) & (F.col("_d2") == F.col("_s1"))
+    same = told["reading_id"] == known["reading_id"]
+    return told.join(known, same & ((F.col("received_at") < F.col("_at")) | equal), "left_anti").drop("_d1", "_d2")
 
 
 def read_store(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
     """``(current, conflicts)`` of the latest version of a store."""
-    stored = spark.read.parquet(store)
-    latest = stored.agg(F.max("version")).first()[0]
-    at = stored.where(F.col("version") == latest)
-    return (
-        at.where(F.col("kind") == "current").select(*READING_COLUMNS),
-        at.where(F.col("kind") == "conflict").select(*READING_COLUMNS),
-    )
+    stored = latest_version(spark, store)
+    return tuple(stored.where(F.col("kind") == kind).select(*READING_COLUMNS) for kind in ("current", "conflict"))
 
 
 def upsert_current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +125,52 @@ def upsert_current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = table_path(spark, "current_readings", source_key(tables_dir))
     current, _ = merge_current_readings(spark, tables.table(spark, tables_dir, tables.READINGS), store)
     return current
+
+
+# ------------------------------------------------------------------ late arrivals
+
+
+def late_arrivals(readings: DataFrame, store: str, delay_days: int = 7) -> DataFrame:
+    """Deliveries per machine, and how many a stream with a fixed lateness limit would drop.
+
+    The stream takes one UTC day of deliveries at a time.  It drops a row that was
+    read ``delay_days`` or more before the latest reading of all earlier days.
+    Rows without a read time and those of the first day are never dropped.
+
+    Counts per day and machine are kept in ``store``.  The next call starts at
+    the last day counted, whose deliveries may have been incomplete.
+    """
+    spark = readings.sparkSession
+    rows = readings.select("machine_id", "read_at", utc_day("received_at").alias("day"))
+    counted = latest_version(spark, store)
+    last = counted.agg(F.max("day")).first()[0] if counted is not None else None
+    high = F.lit(None).cast("timestamp")
+    if last is not None:
+        counted = counted.where(F.col("day") < F.lit(last))
+        high = F.lit(counted.agg(F.max("latest")).first()[0]).cast("timestamp")
+        rows = rows.where(F.col("day") >= F.lit(last))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("day").agg(F.max("read_at").alias("latest"))
+    limits = days.select("day", F.greatest(high, F.max("latest").over(earlier)).alias("high"))
+    dropped = F.col("read_at") <= F.col("high") - F.expr(f"interval {int(delay_days) * 24} hours")
+    fresh = (
+        rows.join(F.broadcast(limits), "day")  # one row per calendar day
+        .groupBy("day", "machine_id")
+        .agg(
+            F.count("*").alias("n_deliveries"),
+            F.count_if(dropped).alias("n_dropped"),
+            F.max("read_at").alias("latest"),
+        )
+    )
+    if last is not None:
+        fresh = counted.select(*fresh.columns).unionByName(fresh)
+    stored = write_version(fresh, store, [])
+    return stored.groupBy("machine_id").agg(
+        F.sum("n_deliveries").alias("n_deliveries"), F.sum("n_dropped").alias("n_dropped")
+    )
+
+
+def readings_stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine, how many deliveries a stream with a lateness limit of 7 days drops."""
+    store = table_path(spark, source_key(tables_dir), "late_arrivals_7_days")
+    return late_arrivals(tables.table(spark, tables_dir, tables.READINGS), store)

@@ -19,3 +19,14 @@ SELECT machine_id,
 FROM lagged
 GROUP BY machine_id
 """
+
+LATE_ARRIVALS_SQL = """
+WITH days AS (
+    SELECT CAST(received_at AS DATE) AS day, max(read_at) AS latest FROM readings GROUP BY ALL
+), limits AS (
+    SELECT day, max(latest) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high FROM days
+)
+SELECT machine_id, count(*) AS n_deliveries, count(*) FILTER (read_at <= high - INTERVAL 168 HOUR) AS n_dropped
+FROM readings JOIN limits ON day = CAST(received_at AS DATE)
+GROUP BY machine_id
+"""

@@ -92,3 +92,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _versions(spark: SparkSession, store: str, file: str = "") -> list[int]:
+    """Versions of a store whose folder exists, or holds ``file`` if one is given."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/version=*{file}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [int(str(status.getPath()).rsplit("version=", 1)[1].split("/")[0]) for status in found]
+
+
+def latest_version(spark: SparkSession, store: str) -> DataFrame | None:
+    """The newest complete version of a store, or None before the first.
+
+    Spark marks a version as complete once all of its files are in place, so one
+    whose writing was cut short is never read.
+    """
+    complete = _versions(spark, store, "/_SUCCESS")
+    return spark.read.parquet(f"{store}/version={max(complete)}") if complete else None
+
+
+def write_version(df: DataFrame, store: str, partition_by: list[str]) -> DataFrame:
+    """Write ``df`` as the next version of a store and read it back.  Earlier versions stay as they are."""
+    spark = df.sparkSession
+    path = f"{store}/version={max(_versions(spark, store), default=0) + 1}"
+    marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
