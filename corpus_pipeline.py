@@ -36,8 +36,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages of 20 words or more that occurred before; emptied ones go."""
-    kept = passages.remove_repeats(docs, window=20)
+    """Documents without passages of 20 words or more that occurred before; emptied ones go.
+
+    What stays keeps its line breaks and indentation.
+    """
+    kept = passages.remove_repeats(docs, window=20, layout=True)
     left = kept.where((F.col("n_removed") < F.col("n_words")) | (F.col("n_words") == 0))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

@@ -76,6 +76,13 @@ def test_repeated_passages_go(spark, docs, folder):
     assert ids(kept).count(7) == 1 and ids(kept).count(None) == 2
 
 
+def test_kept_text_keeps_its_layout(spark, folder):
+    passage = " ".join(f"w{i}" for i in range(25))
+    made = [(1, f"def f():\n    return 1\n\n{passage}\n"), (2, f"\tone  two\n{passage}\n    three\n"), (3, " a\n\n b ")]
+    kept = corpus_pipeline.drop_repeated_passages(spark, spark.createDataFrame(made, "doc_id long, text string"), folder)
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: made[0][1], 2: "\tone  two\n\n    three\n", 3: made[2][1]}
+
+
 def test_every_document_stays_in_the_mix(spark, docs, folder):
     mixed = corpus_pipeline.mix_domains(spark, docs, folder)
     assert mixed.columns == docs.columns

@@ -13,6 +13,8 @@ entry per chunk.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -211,7 +213,18 @@ def repeats_in_chunk(hashes: np.ndarray, checks: np.ndarray) -> np.ndarray:
     return again
 
 
-def drop_repeats(chunk: pa.Table, answers: pa.Table, window: int) -> pa.Table:
+def cut_out(text: bytes, kept: np.ndarray) -> bytes:
+    """``text`` without the spans of words that are not kept; all white space around them stays."""
+    words = [word.span() for word in re.finditer(rb"\S+", text)]
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], kept, [True]]))).tolist()
+    pieces, at = [], 0
+    for first, after in zip(edges[::2], edges[1::2]):
+        pieces.append(text[at : words[first][0]])
+        at = words[after - 1][1]
+    return b"".join([*pieces, text[at:]])
+
+
+def drop_repeats(chunk: pa.Table, answers: pa.Table, window: int, layout: bool) -> pa.Table:
     """The chunk's documents without the words that repeated windows cover."""
     chunk = texts_in_order(chunk)
     rows, starts, hashes, checks = full_windows(chunk, window, window, None)
@@ -226,6 +239,7 @@ def drop_repeats(chunk: pa.Table, answers: pa.Table, window: int) -> pa.Table:
     texts, n_words, n_removed = [], [], []
     for row, text in enumerate(chunk["text"]):
         words, own = words_of(text), starts[bounds[row] : bounds[row + 1]]
+        whole = (text.as_py() or "").encode("utf-8", "replace") if layout else b""
         n_words.append(len(words))
         if len(own):
             change = np.zeros(len(words) + 1, np.int64)
@@ -233,8 +247,9 @@ def drop_repeats(chunk: pa.Table, answers: pa.Table, window: int) -> pa.Table:
             change[own + window] -= 1
             kept = np.cumsum(change)[:-1] == 0
             words = [word for word, keep in zip(words, kept.tolist()) if keep]
+            whole = cut_out(whole, kept) if layout else b""
         n_removed.append(n_words[-1] - len(words))
-        texts.append(b" ".join(words).decode())
+        texts.append((whole if layout else b" ".join(words)).decode())
     return pa.table(
         {
             "doc_id": chunk["doc_id"],
@@ -246,7 +261,7 @@ def drop_repeats(chunk: pa.Table, answers: pa.Table, window: int) -> pa.Table:
     )
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5, layout: bool = False) -> DataFrame:
     """Drop each word covered by a ``window``-word sequence that also starts earlier.
 
     Earlier means a smaller doc_id, or an earlier start in the same document.
@@ -254,7 +269,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
     by ASCII white space and compared unchanged.
 
     Returns the rows of ``docs`` with the kept words, joined by one space, as
-    ``text``, and with ``n_words`` (before) and ``n_removed``; input columns of
+    ``text`` (with ``layout``, the original text without the dropped passages,
+    line breaks and indentation included), and with ``n_words`` (before) and ``n_removed``; input columns of
     these two names are replaced.  A null text has no words and becomes empty.
     Of repeated rows, the later ones lose what the first one keeps.  Documents
     without doc_id come after all others, in an order of their own.
@@ -293,4 +309,4 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
         ]
     )
     columns = ["doc_id", "text", *(F.col("rest")[c].alias(c) for c in rest)]
-    return step(drop_repeats, answers, kept, window=window).select(*columns, "n_words", "n_removed")
+    return step(drop_repeats, answers, kept, window=window, layout=layout).select(*columns, "n_words", "n_removed")
