@@ -190,6 +190,27 @@ def test_mixing_reaches_the_targets(spark):
     assert min(r["copies"] for r in mixing.mix(docs, labels, {"prose": 0.9, "junk": 0.1}, least=1).collect()) >= 1
 
 
+def test_mixing_tells_domains_apart_by_their_words(spark):
+    draw = random.Random(5)
+    parts = {"sea": ["ka", "lo", "mi"], "land": ["ster", "gun", "hof"]}  # made-up words, no punctuation or capitals
+    names = {i: "land" if i % 4 == 0 else "sea" for i in range(400)}
+    write = lambda name: " ".join("".join(draw.choices(parts[name], k=2)) for _ in range(40))
+    docs = frame(spark, [(i, write(name)) for i, name in names.items()])
+    labels = spark.createDataFrame([(i, names[i]) for i in range(200)], "doc_id long, domain string")
+    mixed = mixing.mix(docs, labels, {"sea": 0.4, "land": 0.6}).collect()
+    held_out = [r for r in mixed if r["doc_id"] >= 200]
+    assert all((r["probabilities"][1] > 0.5) == (names[r["doc_id"]] == "land") for r in held_out)
+    used = sum(r["tokens"] * r["rate"] for r in mixed if names[r["doc_id"]] == "land")
+    assert used / sum(r["tokens"] * r["rate"] for r in mixed) == pytest.approx(0.6, abs=0.02)
+
+
+def test_mixing_reports_weights_out_of_reach(spark):
+    docs = frame(spark, [(i, "the same words everywhere") for i in range(200)])
+    labels = docs.selectExpr("doc_id", "if(doc_id % 4 = 0, 'a', 'b') as domain")
+    with pytest.warns(UserWarning, match=r"a 25\.\d% \(wanted 60\.0%\)"):
+        mixing.mix(docs, labels, {"a": 0.6, "b": 0.4})
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert passages.remove_repeats(empty).count() == 0
