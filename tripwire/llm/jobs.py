@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.llm import (
+    exact_copies,
     fingerprints,
     language_mixture,
     mixing,
@@ -117,3 +118,8 @@ def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to use each document so that prose makes up 90% of the tokens."""
     docs = table(spark, tables_dir, "documents")
     return mixing.mix(docs, domain_labels(table(spark, tables_dir, "labels")), DOMAIN_WEIGHTS)
+
+
+def exact_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of identical texts of every document: doc_id, keep_id, group_size, kept, text_sha256."""
+    return exact_copies.exact_copies(table(spark, tables_dir, "documents"))
