@@ -27,9 +27,13 @@ from tripwire.workspace import cut_lineage
 LETTERS = "a-zÀ-ÿ"  # after A-Z are lower-cased
 WORDS_HELD = 300_000  # distinct words a task counts before it passes them on
 SYMBOLS = 8
+FREQUENT = "etaoinsrhldcumfpgwybvkxjqz"  # from the most to the least frequent letter of European languages
 CELLS = 1 << 18  # reduced neighbours made at a time
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 INVERSE = pow(BASE, -1, 1 << 64)
+SYMBOL_OF = np.arange(0x110000, dtype=np.uint32) % SYMBOLS
+# Dealt out to and fro, so that each symbol stands for about as much of a text.
+SYMBOL_OF[list(map(ord, FREQUENT))] = ([*range(SYMBOLS), *reversed(range(SYMBOLS))] * 2)[:26]
 SYMBOL_VALUES = np.random.default_rng(5).integers(1, 1 << 63, SYMBOLS, np.uint64)
 
 
@@ -75,8 +79,7 @@ def mixed(sums: np.ndarray, length: int) -> np.ndarray:
 
 def reduced_words(words: list[str], length: int) -> np.ndarray:
     """Symbols of words that all have ``length`` letters, one row a word."""
-    points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(-1, length)
-    return (points * np.uint32(2654435761) >> np.uint32(20)) % np.uint32(SYMBOLS)
+    return SYMBOL_OF[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")].reshape(-1, length)
 
 
 def neighbour_keys(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -130,9 +133,9 @@ def reduced_keys(words: DataFrame, neighbours: bool) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """``word, near``: all ordered pairs of different words one inserted, deleted or replaced letter apart.
 
-    ``words`` holds distinct strings in ``word``, none of them empty.
+    ``words`` holds distinct strings in ``word``, none of them empty, and their numbers in ``id``.
     """
-    words = words.select("word", F.xxhash64("word").alias("id"))
+    words = words.select("word", "id")
     known = reduced_keys(words, neighbours=False).withColumnRenamed("id", "near_id")
     # Neighbours outnumber the vocabulary, so the hash table is built of the vocabulary.
     pairs = reduced_keys(words, neighbours=True).join(known.hint("shuffle_hash"), "key").where("id <> near_id")
@@ -171,7 +174,8 @@ def spelling_variants(counts: DataFrame, least: int = 2, ratio: int = 10) -> Dat
     """
     if ratio < 2:
         raise ValueError("forms need at least twice the frequency, or they could lead in a circle")
-    words = cut_lineage(counts.select("word", "n").where((F.col("n") >= least) & (F.col("word") != "")))
+    words = counts.select("word", "n").where((F.col("n") >= least) & (F.col("word") != ""))
+    words = cut_lineage(words.withColumn("id", F.monotonically_increasing_id()))
     frequencies = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
     # The order of a negated count and a word puts the wanted near word first.
     best = F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("word")))
