@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -64,6 +65,13 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+@pytest.mark.parametrize("piece", [1, 10, 300])
+def test_long_texts_are_read_in_pieces(texts, piece, monkeypatch):
+    monkeypatch.setattr(fingerprints, "PIECE", piece)
+    for _, text in texts[:-1]:
+        assert fingerprints.fingerprint(text, 3) == plain_fingerprint(text)
+
+
 def test_near_duplicates(spark, texts):
     prints = {i: plain_fingerprint(t) for i, t in texts}
     smallest = {i: i for i in prints}
@@ -110,6 +118,15 @@ def test_ids_equal_the_tokenizer(texts):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_letters_that_become_marks():
+    """Letters that the tokenizer splits into a letter and a mark, before each punctuation mark."""
+    own, plain = WordEncoder(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
+    split = [c for c in map(chr, range(0x110000)) if c.isalpha() and not unicodedata.normalize("NFC", c).lower().isalpha()]
+    assert "\u09df" in split and "\u0130" in split
+    for text in [f"\u09b9{letter}{end}" for letter in split for end in (*".,;:!?", "!?", "")]:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_piece(spark, texts):
     pieces = packing.token_pieces(frame(spark, texts), tokenizer_path(), capacity=256)
     rows = packing.pack(pieces, capacity=256).collect()

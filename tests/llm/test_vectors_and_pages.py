@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import numpy as np
 import pytest
@@ -80,3 +81,16 @@ def test_archive_records(spark):
     assert blocks[1, "conversion"] == "A & B\nOne\ntwo three\ngo"
     assert json.loads(blocks[1, "metadata"])["links"] == ["/x?a=1&b=2"]
     assert blocks[2, "conversion"] == blocks[3, "conversion"] == ""
+
+
+def test_markup_in_pages():
+    page = """<!DOCTYPE html><title>a > b</title><IMG alt="x > y">one<a title=" href=no" HREF = /1>two</a>
+        <p class='<p>'>three < four<template><p>no</template><a name=x>five</a><a href>six</a> &lt;b&gt; <"""
+    assert web_archive.read_page(page) == ("a > b\nonetwo\nthree < four fivesix <b> <", "a > b", ["/1", ""])
+
+
+@pytest.mark.parametrize("tag", ["<title>", "<a ", "<a", "<!--", "<a href='", "<script>", "</", "<a b=c ' ", "<script ></scrip"])
+def test_unclosed_tags_take_linear_time(tag):
+    start = time.process_time()
+    web_archive.read_page(tag * (1_000_000 // len(tag)))
+    assert time.process_time() - start < 10  # seconds; work in proportion to the square takes many minutes

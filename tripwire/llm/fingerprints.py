@@ -9,6 +9,7 @@ corpus size; copies share a fingerprint and count once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -23,9 +24,26 @@ from tripwire.workspace import cut_lineage
 
 SEED = 42
 BLOCKS = 8
+PIECE = 1 << 20  # bytes of a text that are split into words at a time
+SPACE = re.compile(rb"[ \t-\r]")
 FEW = 32  # members up to which groups are compared together
 
 
+def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
+    """Hashes of every run of ``width`` words, joined by blanks."""
+    joined = b" ".join(words)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+    starts = np.concatenate([[0], ends[: len(words) - width] + 1]).tolist()
+    digest = xxhash.xxh64_intdigest
+    return np.array([digest(joined[s:e], SEED) for s, e in zip(starts, ends[width - 1 :].tolist())], "<u8")
+
+
+def bit_counts(hashes: np.ndarray) -> np.ndarray:
+    """In how many of ``hashes`` each bit is set."""
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    return bits.sum(axis=0, dtype=np.int64)
+
+
 def fingerprint(text: str | None, shingle: int) -> int:
     """Bitwise majority of the hashes of a text's word shingles; 0 without words.
 
@@ -33,18 +51,19 @@ def fingerprint(text: str | None, shingle: int) -> int:
     shingles count each time, and a text of fewer words than ``shingle`` is one
     shingle.
     """
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    width = min(shingle, len(words))
-    starts = np.concatenate([[0], ends[: len(words) - width] + 1]).tolist()
-    digest = xxhash.xxh64_intdigest
-    hashes = [digest(joined[s:e], SEED) for s, e in zip(starts, ends[width - 1 :].tolist())]
-    bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    majority = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
-    return int(np.packbits(majority, bitorder="little").view("<u8")[0])
+    text = (text or "").encode("utf-8", "replace").lower()
+    words, ones, total, at = [], np.zeros(64, np.int64), 0, 0
+    while at < len(text):
+        space = SPACE.search(text, at + PIECE)
+        end = space.start() if space else len(text)
+        # The last words of the piece before begin the shingles that reach into this one.
+        words, at = words[max(0, len(words) - shingle + 1) :] + text[at:end].split(), end
+        if len(words) >= shingle:
+            hashes = shingle_hashes(words, shingle)
+            ones, total = ones + bit_counts(hashes), total + len(hashes)
+    if words and not total:
+        ones, total = bit_counts(shingle_hashes(words, len(words))), 1
+    return int(np.packbits(2 * ones > total, bitorder="little").view("<u8")[0])
 
 
 def document_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:

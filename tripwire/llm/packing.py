@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tripwire.llm.tokens import word_encoder
 from tripwire.workspace import cut_lineage
 
+DOCUMENTS = 1_000  # whose ids are handed over at a time
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -34,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for batch in batches:
+        for batch in (b.slice(at, DOCUMENTS) for b in batches for at in range(0, b.num_rows, DOCUMENTS)):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encoder.encode(text.as_py()) + end

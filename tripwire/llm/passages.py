@@ -115,13 +115,17 @@ def joined(arrays: list[np.ndarray], kind: str) -> np.ndarray:
 
 def by_bucket(chunk: int, buckets: int, hashes: np.ndarray, *others: np.ndarray) -> pa.Table:
     """One row per bucket with the packed hashes that belong there, in their order."""
-    rows, bucket = [], hashes % np.uint64(buckets)
-    for b in np.unique(bucket):
-        at = bucket == b
-        rows.append((int(b), chunk, *(column[at].tobytes() for column in (hashes, *others))))
-    names = ["bucket", "chunk", "hashes", "checks", "docs"][: 3 + len(others)]
-    types = [pa.int64(), pa.int64()] + [pa.binary()] * (1 + len(others))
-    return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
+    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    edges = np.append(starts, len(order))
+
+    def packed(column: np.ndarray) -> pa.Array:
+        offsets = pa.py_buffer((edges * column.itemsize).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(column[order])])
+
+    columns = [pa.array(bucket[order][starts]), pa.array(np.full(len(starts), chunk)), *map(packed, (hashes, *others))]
+    return pa.table(columns, ["bucket", "chunk", "hashes", "checks", "docs"][: len(columns)])
 
 
 def second_hashes(hashes: np.ndarray, window: int) -> np.ndarray:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,6 +25,15 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
+def stays_letters(word: str) -> bool:
+    """Whether a word is all letters, also once the tokenizer has normalised it.
+
+    Some letters, such as U+0130 and U+09DF, then become a letter and a mark,
+    and marks join the punctuation after them.
+    """
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that marks the last token of each run of letters.
 
@@ -48,7 +58,7 @@ class WordEncoder:
         joined = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
         ids = np.array(joined.ids, "<u4")
         raw, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-        if len(ends) != len(words):  # some letter, such as a dotted capital I, becomes more than letters
+        if len(ends) != len(words):  # the tokenizer sees more than letters in some word
             return [self._encode_one(word) for word in words]
         return [raw[start:end] for start, end in zip([0, *ends], ends)]
 
@@ -56,9 +66,9 @@ class WordEncoder:
         known, letters, ended = self.known, {}, []
         for word in words:
             text = word.decode()
-            if text.isalpha():
+            if stays_letters(text):
                 letters[word] = text
-            elif (stem := text.rstrip(PUNCTUATION)).isalpha():
+            elif stays_letters(stem := text.rstrip(PUNCTUATION)):
                 own = stem.encode()
                 ended.append((word, own, text[len(stem) :]))
                 if own not in known:

@@ -22,7 +22,7 @@ MAX_LABELLED = 10_000  # labelled documents the chain is fitted on
 FOLDS = 3
 STEMS = (4, 5)  # letters of word beginnings, which inflected words share
 LEAST_DOCUMENTS = 6  # that a feature must occur in
-TOKENS_KEPT = 300_000  # per task; beyond it the memory of tokens starts afresh
+TOKENS_KEPT = 200_000  # per task; beyond it the memory of tokens starts afresh
 ASSOCIATION = 25.0  # least chi-square of a feature with a category
 SYMBOLS = re.compile(r"[^\w\s]{2,}|[|<>{}]")
 BREAKS = str.maketrans(dict.fromkeys(string.punctuation + string.digits, " "))
@@ -57,67 +57,105 @@ class FeatureReader:
 
 
 class LinearModel:
-    """Logistic regression on the features that are associated with the label."""
+    """Logistic regression on a document's features and the probabilities of earlier categories."""
 
-    def __init__(self, names: list[str], weights: np.ndarray, earlier: np.ndarray, bias: float):
-        self.weights, self.earlier, self.bias = dict(zip(names, weights.tolist())), earlier, bias
+    def __init__(self, weights: dict[str, float], earlier: list[float], bias: float):
+        self.weights, self.earlier, self.bias = weights, earlier, bias
 
     def probability(self, features: set[str], earlier: list[float]) -> float:
         margin = self.bias + sum(map(self.weights.__getitem__, self.weights.keys() & features))
-        margin += sum(w * p for w, p in zip(self.earlier.tolist(), earlier))
-        return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
-
-
-def fit_linear(documents: list[set[str]], earlier: np.ndarray, labels: np.ndarray, steps: int = 300) -> LinearModel:
-    """Fit by accelerated gradient descent with a small ridge penalty."""
-    totals: dict[str, list[int]] = {}
-    for features, label in zip(documents, labels):
-        for feature in features:
-            totals.setdefault(feature, [0, 0])[int(label)] += 1
-    rows, positive = len(labels), float(labels.sum())
-    labels = labels.astype(np.float32)
-    names = []
-    for feature, (without, with_label) in totals.items():
-        has = without + with_label
-        spread = has * (rows - has) * positive * (rows - positive)
-        if has >= LEAST_DOCUMENTS and spread and rows * (with_label * rows - has * positive) ** 2 / spread >= ASSOCIATION:
-            names.append(feature)
-    names.sort()
-    matrix = np.zeros((rows, len(names) + earlier.shape[1] + 1), np.float32)
-    column = {name: i for i, name in enumerate(names)}
-    for row, features in enumerate(documents):
-        matrix[row, [column[f] for f in column.keys() & features]] = 1
-    matrix[:, len(names) : -1], matrix[:, -1] = earlier, 1
-    penalty = np.full(matrix.shape[1], 0.1 / rows, np.float32)
+        margin += sum(w * p for w, p in zip(self.earlier, earlier))
+        return float(sigmoid(margin))
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
+
+
+class Occurrences:
+    """Which documents have which features, as pairs of numbers."""
+
+    def __init__(self, document: np.ndarray, feature: np.ndarray, n_documents: int, n_features: int):
+        self.document, self.feature = document, feature
+        self.n_documents, self.n_features = n_documents, n_features
+
+    def of(self, chosen: np.ndarray) -> Occurrences:
+        """Those of the chosen documents, which are numbered anew."""
+        inside = chosen[self.document]
+        numbers = np.cumsum(chosen) - 1
+        return Occurrences(numbers[self.document[inside]], self.feature[inside], int(chosen.sum()), self.n_features)
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of each document's feature weights."""
+        return np.bincount(self.document, weights[self.feature], self.n_documents)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Sum of a value of the documents that have each feature."""
+        return np.bincount(self.feature, values[self.document], self.n_features)
+
+
+def associated(found: Occurrences, labels: np.ndarray) -> np.ndarray:
+    """Features whose chi-square with the labels is at least ``ASSOCIATION``."""
+    rows, positive = found.n_documents, labels.sum()
+    has, with_label = found.sums(np.ones(rows)), found.sums(labels)
+    spread = has * (rows - has) * positive * (rows - positive)
+    score = rows * (with_label * rows - has * positive) ** 2
+    return (has >= LEAST_DOCUMENTS) & (spread > 0) & (score >= ASSOCIATION * spread)
+
+
+def fit_linear(found: Occurrences, earlier: np.ndarray, labels: np.ndarray, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of all features, and of the earlier categories and the bias.
+
+    Fitted by accelerated gradient descent with a small ridge penalty.  Features
+    that are not associated with the label weigh nothing.
+    """
+    rows, used = found.n_documents, associated(found, labels)
+    column = np.cumsum(used) - 1
+    inside = used[found.feature]
+    found = Occurrences(found.document[inside], column[found.feature[inside]], rows, int(used.sum()))
+    others = np.column_stack([earlier, np.ones(rows)])
+
+    def forward(weights: np.ndarray) -> np.ndarray:
+        return found.margins(weights[: found.n_features]) + others @ weights[found.n_features :]
+
+    def backward(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([found.sums(values), others.T @ values])
+
+    vector = np.ones(found.n_features + others.shape[1])
+    penalty = np.full(len(vector), 0.1 / rows)
     penalty[-1] = 0
-    vector = np.ones(matrix.shape[1], np.float32)
     for _ in range(20):  # largest eigenvalue, for the step length
-        vector = matrix.T @ (matrix @ vector)
+        vector = backward(forward(vector))
         largest = np.linalg.norm(vector)
         vector /= max(largest, 1e-9)
-    step = np.float32(1 / (largest / (4 * rows) + penalty.max() + 1e-9))
-    weights = ahead = np.zeros(matrix.shape[1], np.float32)
+    step = 1 / (largest / (4 * rows) + penalty.max() + 1e-9)
+    weights = ahead = np.zeros(len(vector))
     for turn in range(steps):
-        error = 1 / (1 + np.exp(-np.clip(matrix @ ahead, -30, 30))) - labels
-        new = ahead - step * (matrix.T @ error / np.float32(rows) + penalty * ahead)
-        ahead, weights = new + np.float32(turn / (turn + 3)) * (new - weights), new
-    return LinearModel(names, weights[: len(names)], weights[len(names) : -1], float(weights[-1]))
+        new = ahead - step * (backward(sigmoid(forward(ahead)) - labels) / rows + penalty * ahead)
+        ahead, weights = new + turn / (turn + 3) * (new - weights), new
+    spread = np.zeros(len(used))
+    spread[used] = weights[: found.n_features]
+    return spread, weights[found.n_features :]
 
 
-def fit_chain(documents: list[set[str]], labels: np.ndarray, seed: int = 7) -> list[LinearModel]:
-    """One model per column of ``labels``, in that order."""
-    fold = np.random.default_rng(seed).integers(0, FOLDS, len(documents))
-    earlier, chain = np.zeros((len(documents), 0), np.float32), []
+def fit_chain(names: list[str], found: Occurrences, labels: np.ndarray, seed: int = 7) -> list[LinearModel]:
+    """One model per column of ``labels``, in that order; ``names`` are those of the features."""
+    fold = np.random.default_rng(seed).integers(0, FOLDS, found.n_documents)
+    earlier, chain = np.zeros((found.n_documents, 0)), []
     for category in range(labels.shape[1]):
         wanted = labels[:, category]
-        chain.append(fit_linear(documents, earlier, wanted))
+        weights, others = fit_linear(found, earlier, wanted)
+        used = np.flatnonzero(weights)
+        by_name = dict(zip([names[i] for i in used], weights[used].tolist()))
+        chain.append(LinearModel(by_name, others[:-1].tolist(), float(others[-1])))
         if category + 1 < labels.shape[1]:
-            unseen = np.zeros(len(documents), np.float32)
-            for f in range(FOLDS):
-                inside = np.flatnonzero(fold != f)
-                model = fit_linear([documents[i] for i in inside], earlier[inside], wanted[inside])
-                for i in np.flatnonzero(fold == f):
-                    unseen[i] = model.probability(documents[i], earlier[i].tolist())
+            unseen = np.zeros(found.n_documents)
+            for inside in (fold != f for f in range(FOLDS)):
+                if inside.all() or not inside.any():
+                    continue
+                weights, others = fit_linear(found.of(inside), earlier[inside], wanted[inside])
+                margins = found.margins(weights) + earlier @ others[:-1] + others[-1]
+                unseen[~inside] = sigmoid(margins[~inside])
             earlier = np.column_stack([earlier, unseen])
     return chain
 
@@ -144,9 +182,13 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str]) -> list[Lin
 
     def fit(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("doc_id")
-        documents = [set(f) for f in rows["features"].to_pylist()]
-        wanted = np.column_stack([rows[c].to_numpy() for c in categories])
-        return pa.table({"chain": pa.array([pickle.dumps(fit_chain(documents, wanted))], pa.binary())})
+        features = rows["features"].combine_chunks()
+        named = features.flatten().dictionary_encode()
+        document = np.repeat(np.arange(len(rows)), features.value_lengths().to_numpy())
+        names = named.dictionary.to_pylist()
+        found = Occurrences(document, named.indices.to_numpy(), len(rows), len(names))
+        chain = fit_chain(names, found, np.column_stack([rows[c].to_numpy() for c in categories]))
+        return pa.table({"chain": pa.array([pickle.dumps(chain)], pa.binary())})
 
     schema = "doc_id long, features array<string>, " + ", ".join(f"`{c}` double" for c in categories)
     fitted = texts.mapInArrow(extract, schema).groupBy().applyInArrow(fit, "chain binary").first()
@@ -162,24 +204,26 @@ def score(docs: DataFrame, chain: list[LinearModel], categories: list[str]) -> D
     names = [f"p_{c}" for c in categories]
     kept = [c for c in docs.columns if c not in names]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<double>")
+    def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         features_of = FeatureReader({name for model in chain for name in model.weights})
-        for batch in batches:
+        for texts in batches:
             rows = []
-            for text in batch["text"]:
+            for text in texts:
                 features, found = features_of(text.as_py()), []
                 for model in chain:
                     found.append(model.probability(features, found))
                 rows.append(found or [0.0] * len(names))
-            columns = np.array(rows, float).reshape(-1, len(names)).T
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *map(pa.array, columns)], [*kept, *names])
+            yield pa.array(rows, pa.list_(pa.float64()))
 
-    schema = docs.select(*kept).schema
-    for name in names:
-        schema = schema.add(name, "double")
-    return docs.select(*kept).mapInArrow(run, schema)
+    found = probabilities(F.col("text").cast("string"))
+    return docs.select(*kept, *(found[i].alias(name) for i, name in enumerate(names)))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, categories: list[str]) -> DataFrame:
-    """Train on the labelled documents and score all of them."""
+    """Train on the labelled documents and score all of them.
+
+    Each row is scored by its own text, however long, so repeated rows get equal
+    probabilities.
+    """
     return score(docs, train(docs, labels, categories), categories)

@@ -20,15 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-BREAK = re.compile(
-    r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|"
-    r"pre|section|table|td|th|title|tr|ul)\b[^>]*>",
-    re.I,
+# Every pattern runs on to the end of the page if what it opened is never closed, so no part is read twice.
+ATTRIBUTES = r"""(?:[^=>]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+"""
+MARKUP = re.compile(
+    rf"""<!--.*?(?:-->|\Z)
+    | <(?P<hidden>script|style|noscript|template)(?=[\s/>]|\Z){ATTRIBUTES}(?:>.*?)?(?:</(?P=hidden)(?=[\s/>])[^>]*+>?|\Z)
+    | <(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})(?:>|\Z)
+    | <[!?/][^>]*+(?:>|\Z)""",
+    re.I | re.S | re.X,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?+""")
+BREAKS = frozenset(
+    "address article aside blockquote body br dd div dl dt footer form h1 h2 h3 h4 h5 h6 head header hr li main nav ol p "
+    "pre section table td th title tr ul".split()
 )
-TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 SCHEMA = """page_id long, record_type string, record_id string, refers_to string, target_uri string,
     payload_digest string, block_digest string, record binary"""
@@ -39,24 +44,48 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
-def visible_text(page: str) -> str:
-    """Text of a page, one line per block element, without scripts, styles and comments."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page))))
-    return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
+def one_line(text: str) -> str:
+    return " ".join(html.unescape(text).split())
+
+
+def target(attributes: str) -> str | None:
+    """Value of the first href, or None without one."""
+    for name, *values in ATTRIBUTE.findall(attributes):
+        if name.lower() == "href":
+            return html.unescape("".join(values))
+    return None
 
 
-def page_metadata(page: str, http_headers: str) -> dict:
-    """Title, links in order of appearance, and HTTP status and headers of a page."""
-    shown = HIDDEN.sub(" ", page)
-    title = TITLE.search(shown)
+def read_page(page: str) -> tuple[str, str | None, list[str]]:
+    """Visible text of a page, one line per block element, its title and its links in order.
+
+    Scripts, styles, templates and comments are not visible.  The time taken is
+    in proportion to the page, whatever tags it leaves open.
+    """
+    parts, links, title, title_at, at = [], [], None, None, 0
+    for tag in MARKUP.finditer(page):
+        parts.append(page[at : tag.start()])
+        at, name = tag.end(), (tag["name"] or "").lower()
+        if not name:
+            parts.append(" ")
+            continue
+        if name in BREAKS:
+            parts.append("\n")
+        if name == "a" and not tag["close"] and (link := target(tag["attributes"])) is not None:
+            links.append(link)
+        if name == "title" and not tag["close"] and title_at is None:
+            title_at = at
+        elif name == "title" and tag["close"] and title_at is not None and title is None:
+            title = one_line(page[title_at : tag.start()])
+    text = html.unescape("".join([*parts, page[at:]]))
+    return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n")))), title, links
+
+
+def http_fields(http_headers: str) -> dict:
+    """HTTP status line and header fields of a response."""
     status, *fields = http_headers.strip().split("\r\n")
     headers = [[part.strip() for part in field.split(":", 1)] for field in fields if ":" in field]
-    return {
-        "title": " ".join(html.unescape(title[1]).split()) if title else None,
-        "links": [html.unescape(next(filter(None, groups), "")) for groups in LINK.findall(shown)],
-        "http_status": status or None,
-        "http_headers": headers,
-    }
+    return {"http_status": status or None, "http_headers": headers}
 
 
 def warc_record(kind: str, content_type: str, block: bytes, headers: list[tuple[str, str]]) -> tuple[str, str, bytes]:
@@ -102,11 +131,12 @@ def derivatives(responses: DataFrame) -> DataFrame:
                     ("WARC-Date", date),
                     ("WARC-Payload-Digest", payload_digest),
                 ]
-                metadata = json.dumps(page_metadata(payload, http_headers), ensure_ascii=False).encode("utf-8", "replace")
-                text = visible_text(payload).encode("utf-8", "replace")
+                text, title, links = read_page(payload)
+                fields = {"title": title, "links": links, **http_fields(http_headers)}
+                metadata = json.dumps(fields, ensure_ascii=False).encode("utf-8", "replace")
                 for kind, content_type, block in (
                     ("metadata", "application/json", metadata),
-                    ("conversion", "text/plain; charset=utf-8", text),
+                    ("conversion", "text/plain; charset=utf-8", text.encode("utf-8", "replace")),
                 ):
                     record_id, own_digest, record = warc_record(kind, content_type, block, linked)
                     rows.append((page_id, kind, record_id, source, uri, payload_digest, own_digest, record))
