@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 from tripwire.plans import experiments as ex
 from tripwire.plans import export_files as xf
 from tripwire.sources import tables
-from tripwire.sources.text_files import csv_fields, scan_csv, scan_text
+from tripwire.sources.text_files import csv_fields, prepare_csv_table, scan_csv, scan_text
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,33 @@ def test_fields_in_place_equal_fields_from_files(spark, lines):
     assert scan_text(spark, files).count() == lines.count()
 
 
+def test_csv_fields_by_hand(spark, tmp_path):
+    lines = {
+        "1,2\r3,4,5,6,1": ("1", "2\r3", "4", "5", "6", "1"),
+        ' 1 ,"a,b","",x,,6,7\r': (" 1 ", "a,b", None, "x", None, "6"),
+        "temperature,vibration": ("temperature", "vibration", None, None, None, None),
+        "": None,
+        " \t\r": None,
+    }
+    (tmp_path / "lines.csv").write_bytes("\n".join(lines).encode())
+    found = {tuple(r) for r in scan_csv(spark, str(tmp_path)).collect()}
+    assert found == set(filter(None, lines.values()))
+
+
+def test_prepared_features_by_hand(spark, tmp_path):
+    rows = {
+        ("1.5", " 2e1 ", "-3", "0", "5d", "1"): ([1.5, 20.0, -3.0, 0.0, 5.0], 1.0),
+        ("1", "2", "3", "4", "5", "0.0"): ([1.0, 2.0, 3.0, 4.0, 5.0], 0.0),
+        ("1", "2", "3", "4", "n/a", "1"): None,
+        ("1", "2", "3", "4", "5", ""): None,
+    }
+    (tmp_path / "lines.csv").write_text("\n".join(map(",".join, rows)))
+    prepared = prepare_csv_table(spark, str(tmp_path / "lines.csv"), str(tmp_path / "out"))
+    assert prepared.columns == ["features", "label"]
+    assert sorted((list(r["features"]), r["label"]) for r in prepared.collect()) == sorted(filter(None, rows.values()))
+    assert spark.read.parquet(str(tmp_path / "out/prepared")).where("outcome = 'rejected'").count() == 2
+
+
 def test_prepared_features_hold_no_null(spark, lines):
     rows = xf.prepare_csv_features(spark, data_dir("sf0.001")).collect()
     assert 0 < len(rows) < lines.count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tripwire.operators import estimators as est
 from tripwire.plans import experiments as ex
 from tripwire.plans import model_jobs as mj
 from tripwire.plans import model_selection as ms
+from tripwire.sources.readings import READING_COLUMNS, current_readings, reading_history
 
 # For each month, usable readings known before it began and those read in it.
 MONTH_SIZES_SQL = """
@@ -42,6 +44,24 @@ def test_months_learn_only_from_what_had_arrived(spark):
         assert right == pytest.approx(r["accuracy"] * r["n_test"])
 
 
+def test_versions_of_a_reading(spark):
+    day = lambda n: datetime(2026, 1, n)
+    # (reading, arrival, value): a correction, a repeat, and a conflict that a later row ends
+    rows = [(1, 1, 1.0), (1, 1, 1.0), (1, 5, 2.0), (2, 2, 1.0), (2, 3, 2.0), (2, 3, 3.0), (2, 9, 4.0), (3, 4, 1.0), (3, 4, 2.0)]
+    columns = "reading_id long, received_at timestamp, temperature double"
+    table = spark.createDataFrame([(i, day(at), value) for i, at, value in rows], columns)
+    for column in READING_COLUMNS:
+        if column not in table.columns:
+            table = table.withColumn(column, F.lit(None).cast("double"))
+    history = reading_history(table).cache()
+    assert history.count() == 4
+    for n in range(1, 12):
+        known = history.where(F.col("received_at") < day(n)).where((F.col("replaced_at") >= day(n)) | F.col("replaced_at").isNull())
+        current = current_readings(table.where(F.col("received_at") < day(n)))
+        found, want = (sorted(map(tuple, t.select("reading_id", "temperature").collect())) for t in (known, current))
+        assert found == want
+
+
 def test_one_deep_tree_answers_for_all_depths(spark, tmp_path):
     rows = mj.model_examples(spark, data_dir("sf0.001"), ex.ALL_MACHINES).cache()
     deep = ex.fit_learner(est.decision_tree(max_depth=8), rows)

@@ -193,3 +193,28 @@ def test_evaluate_models_by_hand(spark):
     assert found[1] == pytest.approx((4, 2, 0.75, 0.5 + (0.5 + 2 / 3) / 4, 0.5, 0.5, 0.5, 0.5))
     assert found[2][:3] == pytest.approx((4, 2, 0.25)) and found[2][4:] == (None,) * 4
     assert found[4][4:] == (0.5, 0.0, 1.0, 0.0)
+
+
+@pytest.mark.parametrize("at_once", [300, 100_000])
+def test_any_number_of_stored_models(spark, monkeypatch, at_once):
+    monkeypatch.setattr(lm, "MODELS_AT_ONCE", at_once)
+    n = 10_001 if at_once > 1_000 else 1_001
+    models = spark.range(n).selectExpr(
+        "id as model_id", "'svm' as family", "array(double(id), 0d, 0d, 0d, 1d) as weights", "0.5d as intercept", "0d as threshold"
+    )
+    kinds = "reading_id long, temperature double, vibration double, pressure double, speed double, current double, label double"
+    readings = spark.createDataFrame([(1, 2.0, 0.0, 0.0, 0.0, 1.0, 1.0), (2, -1.0, 0.0, 0.0, 0.0, 0.0, 0.0)], kinds)
+    margins = {(r["reading_id"], r["model_id"]): r["margin"] for r in lm.margins_all(readings, models).collect()}
+    assert margins == {(r, m): x * m + y + 0.5 for r, x, y in [(1, 2.0, 1.0), (2, -1.0, 0.0)] for m in range(n)}
+    judged = lm.evaluate_models(readings, models)
+    assert judged.count() == n and judged.where("accuracy = 1 and area_under_roc = 1").count() == n - 1
+
+
+def test_models_without_examples(spark):
+    kinds = "temperature double, vibration double, pressure double, speed double, current double, label double"
+    models = spark.createDataFrame(
+        [(1, "svm", [1.0] * 5, 0.0, 2.5), (2, "svm", [1.0] * 5, 0.0, None)],
+        "model_id long, family string, weights array<double>, intercept double, threshold double",
+    )
+    found = sorted(tuple(r) for r in lm.evaluate_models(spark.createDataFrame([], kinds), models).collect())
+    assert found == [(1, 0, 0, 0.0, 0.0, None, 0.0, None, None), (2, 0, 0, 0.0, 0.0, None, None, None, None)]

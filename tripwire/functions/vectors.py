@@ -23,19 +23,3 @@ def dot_literal(features: Column, weights: Sequence[float]) -> Column:
         term = F.get(features, i) * F.lit(float(w))
         total = term if total is None else total + term
     return total if total is not None else F.lit(0.0)
-
-
-def dot_columns(features: Column, weights: Column) -> Column:
-    """``dot(weights, features)`` where both sides are array columns of one row."""
-    return F.aggregate(
-        F.zip_with(features, weights, lambda x, w: x * w), F.lit(0.0), lambda acc, v: acc + v
-    )
-
-
-def all_elements(features: Column, width: int, predicate) -> Column:
-    """True when ``predicate`` holds for elements 0..width-1 of ``features``."""
-    out: Column | None = None
-    for i in range(width):
-        cond = predicate(F.get(features, i))
-        out = cond if out is None else out & cond
-    return out if out is not None else F.lit(True)

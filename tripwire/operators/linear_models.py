@@ -1,14 +1,15 @@
 """Scoring with stored linear models (SVM margins and logistic probabilities).
 
-A stored model is a handful of numbers, so it is read to the driver once and
-inlined into a codegen projection; the readings are never joined or shuffled.
-Scoring many models at once emits one ``(model_id, margin)`` struct per model
-and explodes them, which is linear in readings x models with no join at all.
+One stored model is a handful of numbers, so it is read to the driver and
+inlined into a codegen projection.  Many models travel to the readings instead,
+in broadcasts of bounded size; the readings are never shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tripwire.operators import threshold_curves as tc
 from tripwire.sources.tables import SENSOR_COLUMNS
 from tripwire.workspace import cut_lineage, write_and_read
 
-MAX_MODELS_INLINED = 10_000
+MODELS_AT_ONCE = 100_000  # about 100 bytes each
 
 
 @dataclass(frozen=True)
@@ -92,32 +93,34 @@ def score(df: DataFrame, model: StoredModel, columns: list[str] = SENSOR_COLUMNS
     )
 
 
-def usable_models(models: DataFrame, n_features: int = 5) -> list[StoredModel]:
+def usable_models(models: DataFrame, n_features: int = 5) -> DataFrame:
     """Models with exactly ``n_features`` weights, none of them null."""
-    rows = (
-        models.where((F.size("weights") == n_features) & F.forall("weights", lambda w: w.isNotNull()))
-        .limit(MAX_MODELS_INLINED + 1)
-        .collect()
-    )
-    if len(rows) > MAX_MODELS_INLINED:
-        raise ValueError(f"more than {MAX_MODELS_INLINED} stored models to inline")
-    return [_from_row(r) for r in sorted(rows, key=lambda r: r["model_id"])]
+    return models.where((F.size("weights") == n_features) & F.forall("weights", lambda w: w.isNotNull()))
+
+
+def with_every_model(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Each row beside each model.
+
+    The models are sent to every executor, in as many rounds as it takes to send
+    about ``MODELS_AT_ONCE`` at a time, so the rows are never shuffled.
+    """
+    rounds = models.count() // MODELS_AT_ONCE + 1
+    turn = F.pmod(F.xxhash64("model_id"), F.lit(rounds))
+    parts = (rows.crossJoin(F.broadcast(models.where(turn == i))) for i in range(rounds))
+    return reduce(DataFrame.union, parts)
+
+
+def model_margin(columns: list[str] = SENSOR_COLUMNS) -> Column:
+    """``intercept + dot(weights, x)`` with the model beside the row."""
+    terms = (F.col(c) * F.get("weights", i) for i, c in enumerate(columns))
+    return reduce(add, terms, F.col("intercept"))
 
 
 def margins_all(readings: DataFrame, models: DataFrame) -> DataFrame:
     """``reading_id, model_id, margin`` for every reading and usable SVM model."""
-    usable = usable_models(models.where(F.col("family") == "svm"))
-    if not usable:
-        return readings.sparkSession.createDataFrame(
-            [], "reading_id bigint, model_id bigint, margin double"
-        )
-    per_model = F.array(*[
-        F.struct(F.lit(m.model_id).cast("long").alias("model_id"), margin(m).alias("margin"))
-        for m in usable
-    ])
-    return readings.select("reading_id", F.explode(per_model).alias("_m")).select(
-        "reading_id", "_m.model_id", "_m.margin"
-    )
+    usable = usable_models(models.where(F.col("family") == "svm")).select("model_id", "weights", "intercept")
+    scored = with_every_model(readings.select("reading_id", *SENSOR_COLUMNS), usable)
+    return scored.select("reading_id", F.col("model_id").cast("long"), model_margin().alias("margin"))
 
 
 def evaluate_models(examples: DataFrame, models: DataFrame) -> DataFrame:
@@ -126,20 +129,14 @@ def evaluate_models(examples: DataFrame, models: DataFrame) -> DataFrame:
     ``examples`` holds the sensor columns, all finite, and a 0/1 ``label``.  Every
     distinct margin is a threshold of the curves.  accuracy, precision_1, recall_0
     and recall_1 judge the model's own threshold and are null without one.  A
-    recall is null if its class does not occur.  Without examples there are no rows.
+    recall is null if its class does not occur.  Without examples, counts,
+    areas and precision are 0 and the other figures null.
     """
-    usable = usable_models(models)
-    per_model = [
-        F.struct(
-            F.lit(m.model_id).cast("long").alias("model_id"),
-            margin(m).alias("score"),
-            prediction_expression(m, score_expression(m)).alias("prediction"),
-        )
-        for m in usable
-    ]
-    kind = "array<struct<model_id: bigint, score: double, prediction: double>>"
+    usable = usable_models(models).select(F.col("model_id").cast("long"), "family", "weights", "intercept", "threshold")
     examples = cut_lineage(examples.select("label", *SENSOR_COLUMNS))  # scored twice below
-    scored = examples.select("label", F.inline(F.array(*per_model).cast(kind)))
+    scored = with_every_model(examples, usable).withColumn("score", model_margin())
+    own_score = F.when(F.col("family") == "logistic", 1 / (1 + F.exp(-F.col("score")))).otherwise(F.col("score"))
+    scored = scored.withColumn("prediction", (own_score > F.col("threshold")).cast("double"))
     predicted, label = F.col("prediction"), F.col("label")
 
     def share(right: Column, of: Column) -> Column:
@@ -149,15 +146,14 @@ def evaluate_models(examples: DataFrame, models: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.count_if(label == 1).alias("n_pos"),
         F.avg((predicted == label).cast("double")).alias("accuracy"),
-        F.when(F.count(predicted) > 0, F.coalesce(share((predicted == 1) & (label == 1), predicted == 1), F.lit(0.0)))
-        .alias("precision_1"),
-        *(
-            F.when(F.count(predicted) > 0, share((predicted == c) & (label == c), label == c)).alias(f"recall_{c}")
-            for c in (0, 1)
-        ),
+        share((predicted == 1) & (label == 1), predicted == 1).alias("precision_1"),
+        *(share((predicted == c) & (label == c), predicted.isNotNull() & (label == c)).alias(f"recall_{c}") for c in (0, 1)),
     )
-    areas = tc.curve_areas(tc.threshold_counts(scored, ["model_id"]), ["model_id"])
-    return judged.join(areas.select("model_id", "area_under_roc", "area_under_pr"), "model_id").select(
-        "model_id", "n_rows", "n_pos", "area_under_roc", "area_under_pr",
-        "accuracy", "precision_1", "recall_0", "recall_1",
+    areas = tc.curve_areas(tc.threshold_counts(scored, ["model_id"]), ["model_id"]).drop("n_pos", "n_neg")
+    found = usable.join(judged, "model_id", "left").join(areas, "model_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_pos")]
+    precision = F.when(F.col("threshold").isNotNull(), F.coalesce("precision_1", F.lit(0.0))).alias("precision_1")
+    return found.select(
+        "model_id", *counts, *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("area_under_roc", "area_under_pr")),
+        "accuracy", precision, "recall_0", "recall_1",
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.functions.numbers import is_finite
@@ -150,8 +150,13 @@ def compare_model_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelled_readings(readings: DataFrame) -> DataFrame:
     """Current rows among ``readings`` with five finite sensor values and a 0/1 label."""
+    return current_readings(readings).where(is_example())
+
+
+def is_example() -> Column:
+    """Five finite sensor values and a 0/1 label."""
     finite = (F.col(c).isNotNull() & is_finite(F.col(c)) for c in tables.SENSOR_COLUMNS)
-    return current_readings(readings).where(reduce(and_, finite, F.col("label").isin(0.0, 1.0)))
+    return reduce(and_, finite, F.col("label").isin(0.0, 1.0))
 
 
 def naive_bayes_on_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

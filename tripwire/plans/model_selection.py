@@ -20,8 +20,9 @@ from tripwire.operators import trees
 from tripwire.operators.splits import TEST, TRAIN, with_part
 from tripwire.operators.svm import fit_svm
 from tripwire.plans import experiments as ex
-from tripwire.plans.model_jobs import labelled_readings
+from tripwire.plans.model_jobs import is_example
 from tripwire.sources import tables
+from tripwire.sources.readings import reading_history
 from tripwire.workspace import cut_lineage, source_key, table_path, write_and_read, write_table
 
 
@@ -148,16 +149,14 @@ def backtest_forest_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's readings judged by a forest trained on what had arrived before the month began.
 
     Corrections that came later do not reach the training rows of a month.
-    Months without training or test rows are left out.
+    Months without training or test rows are left out.  The versions of all
+    readings are told apart once; each month then picks those that were current.
     """
     out_dir = _folder(spark, tables_dir, "backtest")
-    readings = tables.table(spark, tables_dir, tables.READINGS)
-
-    def examples(rows: DataFrame) -> DataFrame:
-        features = F.array(*tables.SENSOR_COLUMNS).alias("features")
-        return labelled_readings(rows).select(features, "label", "read_at", utc_month("read_at").alias("month"))
-
-    tests = cut_lineage(examples(readings).where("month is not null"))
+    versions = reading_history(tables.table(spark, tables_dir, tables.READINGS)).where(is_example() & F.col("read_at").isNotNull())
+    features, month = F.array(*tables.SENSOR_COLUMNS).alias("features"), utc_month("read_at").alias("month")
+    versions = cut_lineage(versions.select(features, "label", "read_at", "received_at", "replaced_at", month))
+    tests = versions.where("replaced_at is null")
     judged = spark.createDataFrame(
         [],
         "month date, n_train bigint, n_test bigint, n_pos bigint, accuracy double, precision_1 double, "
@@ -165,7 +164,8 @@ def backtest_forest_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     for month in sorted(r["month"] for r in tests.select("month").distinct().collect()):
         start = F.lit(datetime(month.year, month.month, 1, tzinfo=timezone.utc))
-        train = cut_lineage(examples(readings.where(F.col("received_at") < start)).where(F.col("read_at") < start))
+        known = (F.col("received_at") < start) & (F.col("replaced_at").isNull() | (F.col("replaced_at") >= start))
+        train = versions.where(known & (F.col("read_at") < start))
         n_train = train.count()
         if n_train:
             predict = ex.fit_classifier(spark, "forest", train, f"{out_dir}/{month}")

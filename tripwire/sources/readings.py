@@ -49,6 +49,21 @@ def current_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def reading_history(readings: DataFrame) -> DataFrame:
+    """Every version of each reading that was ever its current row, and when a later one replaced it.
+
+    ``replaced_at`` is null for current rows.  The current rows at a time t are
+    those with ``received_at < t`` and ``replaced_at`` null or at least t.  Of a
+    reading in conflict, no row is current until the next one arrives.
+    """
+    arrived = F.unix_micros("received_at")
+    later = Window.partitionBy("reading_id").orderBy(arrived).rangeBetween(1, Window.unboundedFollowing)
+    together = Window.partitionBy("reading_id", "received_at")
+    versions = readings.select(*READING_COLUMNS).dropDuplicates().withColumn("_versions", F.count("*").over(together))
+    dated = versions.withColumn("replaced_at", F.min("received_at").over(later))
+    return dated.where("_versions = 1").drop("_versions")
+
+
 def current_and_conflicts(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(current rows, conflicting latest rows)`` from one shared plan."""
     tagged = _latest_distinct(readings.select(*READING_COLUMNS))
@@ -96,15 +111,3 @@ def current_labels(readings: DataFrame) -> DataFrame:
     return latest.where((F.col("_versions") == 1) & F.col("label").isin(0.0, 1.0)).select(
         "reading_id", "machine_id", "label"
     )
-
-
-def distinct_readings(readings: DataFrame) -> DataFrame:
-    """Every distinct delivered row once; corrections stay separate rows."""
-    return readings.select(*READING_COLUMNS).dropDuplicates()
-
-
-def sensor_vector(df: DataFrame) -> DataFrame:
-    """Replace the five sensor columns by ``features`` in sensor order (nulls kept)."""
-    return df.withColumn("features", F.array(*[F.col(c) for c in SENSOR_COLUMNS])).drop(
-        *SENSOR_COLUMNS
-    )
