@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 TWO_TO_32 = 4294967296.0
 
 
-def keyed_number(seed: int, key: Column) -> Column:
+def keyed_number(seed: int | Column, key: Column) -> Column:
     """The 32-bit number behind ``keyed_unit``."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+    prefix = F.lit(f"{seed}:") if isinstance(seed, int) else F.concat(seed.cast("string"), F.lit(":"))
+    digest = F.md5(F.concat(prefix, key.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
 
-def keyed_unit(seed: int, key: Column) -> Column:
+def keyed_unit(seed: int | Column, key: Column) -> Column:
     return keyed_number(seed, key) / F.lit(TWO_TO_32)
