@@ -221,6 +221,26 @@ def test_mixing_tells_domains_apart_by_their_words(spark):
     assert used / sum(r["tokens"] * r["rate"] for r in mixed) == pytest.approx(0.6, abs=0.02)
 
 
+def test_mixing_many_domains(spark, recwarn):
+    draw, n = np.random.default_rng(6), 150
+    rows = []
+    for i in range(6_000):
+        chances = draw.dirichlet(np.full(n, 0.02)) * 0.3
+        chances[i % n] += 0.7
+        rows.append((int(draw.integers(50, 500)), chances.tolist()))
+    documents = spark.createDataFrame(rows, "tokens long, probabilities array<double>").withColumn("cell", mixing.cell())
+    weights = {f"d{k}": 1.0 + (k % 3) / 2 for k in range(n)}
+    rates = {r["cell"]: r["rate"] for r in mixing.fitted_rates(documents, weights, 0.0).collect()}
+    found = sum(r["tokens"] * rates[r["cell"]] * np.array(r["probabilities"]) for r in documents.collect())
+    assert found / found.sum() == pytest.approx(np.array(list(weights.values())) / sum(weights.values()), abs=0.001)
+    assert not [w for w in recwarn.list if "cannot be reached" in str(w.message)]
+
+
+def test_tokens_of_scripts_without_blanks(spark):
+    rows = mixing.measured(frame(spark, [(1, "\u4e2d\u6587\u5b57"), (2, "two words"), (3, "!!! ###"), (4, None)])).collect()
+    assert {r["doc_id"]: r["tokens"] for r in rows} == {1: 3, 2: 2, 3: 2, 4: 0}
+
+
 def test_mixing_reports_weights_out_of_reach(spark):
     docs = frame(spark, [(i, "the same words everywhere") for i in range(200)])
     labels = docs.selectExpr("doc_id", "if(doc_id % 4 = 0, 'a', 'b') as domain")

@@ -5,8 +5,8 @@ for each domain, from the words of its whole text and from how it is written.
 Document rates (how often each document is used) are then fitted so that the
 expected tokens of each domain reach their targets, by projected gradient
 descent on the squared miss.  Everything runs as DataFrame aggregates; documents
-with nearly equal probabilities share a rate, so the descent works on their
-totals.
+whose likeliest domain is the same and about equally probable share a rate, so
+the descent works on their totals.
 
 No document is judged by word counts that it is part of.  The labelled documents
 therefore show how far words can be trusted: fully for languages, not at all for
@@ -18,7 +18,6 @@ from __future__ import annotations
 import warnings
 from collections.abc import Callable
 from functools import reduce
-from math import comb
 from operator import add
 
 import numpy as np
@@ -31,7 +30,7 @@ LEVELS = 8  # each signal is read in so many steps
 BUCKETS = 1 << 14  # words are counted by hash in a table of this size
 PARTS = 4  # the documents of each part are judged by the word counts of the others
 TRUST = [0.0, *(2.0**k for k in range(-6, 4))]  # weights of the words' evidence to choose from
-CELLS = 10_000  # most groups of documents that have a rate of their own
+STEPS_OF_CHANCE = 100  # documents of one likeliest domain and nearly equal chance share a rate
 SHIFTS = 20  # most corrections of the domains' expected tokens
 STEPS = 200
 CLOSE = 1e-4  # largest miss of a domain, as a share of all tokens, at which the descent ends
@@ -48,21 +47,25 @@ def signals(text: Column) -> dict[str, Column]:
     }
 
 
-def word_buckets(text: Column) -> Column:
-    """Hashes of the distinct words of a whole text, in any case."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
-    return F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(BUCKETS)).cast("smallint"))
+def word_buckets(words: Column) -> Column:
+    """Hashes of distinct words."""
+    return F.transform(F.array_distinct(words), lambda word: F.pmod(F.hash(word), F.lit(BUCKETS)).cast("smallint"))
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """doc_id, tokens (words of the whole text), the level of each signal per word, part and buckets."""
+    """doc_id, tokens, the level of each signal per word, part and buckets.
+
+    Tokens are the runs between blanks of the whole text, or its words where
+    those are more, as in scripts without blanks.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     counted = docs.select(
         F.col("doc_id").cast("long"),
         *(c.cast("long").alias(n) for n, c in signals(text).items()),
         F.pmod(F.xxhash64(text), F.lit(PARTS)).cast("int").alias("part"),  # copies of a text share their part
-        word_buckets(text).alias("buckets"),
+        F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)).alias("found"),
     )
+    tokens = F.greatest("words", F.size("found")).cast("long").alias("tokens")
     per_word = F.greatest("words", F.lit(1))
 
     def level(name: str) -> Column:
@@ -70,7 +73,8 @@ def measured(docs: DataFrame) -> DataFrame:
         step = F.ceil(F.log2(F.greatest(F.col(name) * 16 / per_word, F.lit(0.5)))) + 1
         return F.least(F.greatest(step, F.lit(0)), F.lit(LEVELS - 1)).cast("int").alias(name)
 
-    return counted.select("doc_id", F.col("words").alias("tokens"), level("symbols"), level("capitals"), "part", "buckets")
+    buckets = word_buckets(F.col("found")).alias("buckets")
+    return counted.select("doc_id", tokens, level("symbols"), level("capitals"), "part", buckets)
 
 
 def word_weights(learned: DataFrame, n_domains: int) -> np.ndarray:
@@ -169,10 +173,10 @@ def token_shifts(
     return shifts
 
 
-def cell(n_domains: int) -> Column:
-    """Steps of the probabilities, as fine as at most ``CELLS`` combinations allow."""
-    steps = max(n for n in range(1, CELLS) if n == 1 or comb(n + n_domains, n_domains) <= CELLS)
-    return F.transform("probabilities", lambda p: F.floor(p * steps).cast("int"))
+def cell() -> Column:
+    """Number of the likeliest domain and the step of its probability."""
+    highest = F.array_max("probabilities")
+    return (F.array_position("probabilities", highest) * (STEPS_OF_CHANCE + 1) + F.floor(highest * STEPS_OF_CHANCE)).cast("int")
 
 
 def fitted_rates(documents: DataFrame, weights: dict[str, float], least: float) -> DataFrame:
@@ -204,7 +208,8 @@ def fitted_rates(documents: DataFrame, weights: dict[str, float], least: float)
         missed = [t - h for t, h in zip(targets, have)]
         if max(map(abs, missed)) <= CLOSE * total:
             break
-        change = reduce(add, (p * F.lit(m / size) for p, m, size in zip(shares, missed, sizes)))
+        pull = F.array(*(F.lit(m / size) for m, size in zip(missed, sizes)))
+        change = F.aggregate(F.zip_with("probabilities", pull, lambda p, by: p * by), F.lit(0.0), add)
         rated = rated.withColumn("rate", F.greatest(F.lit(float(least)), F.col("rate") + change))
         if turn % 10 == 9:
             rated = cut_lineage(rated)
@@ -231,8 +236,8 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], least:
     apart well enough to reach the weights, a warning gives the expected shares.
     """
     documents = domain_probabilities(cut_lineage(measured(docs)), labelled, list(weights))
-    documents = cut_lineage(documents.withColumn("cell", cell(len(weights))))
-    rates = fitted_rates(documents, weights, least)  # at most CELLS rows
+    documents = cut_lineage(documents.withColumn("cell", cell()))
+    rates = fitted_rates(documents, weights, least)  # about 100 rows a domain at most
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
     return (
         documents.join(F.broadcast(rates), "cell")
