@@ -7,19 +7,22 @@ twice, in whatever order the files arrive.
 
 Re-delivered rows are dropped against what the output already holds, not within
 a time limit: each micro-batch is deduplicated, then anti-joined with the stored
-rows of the days it touches.  A batch writes below a folder of its own id, so a
-retry replaces its own output and nothing else.
+rows of the days it touches, so old days cost nothing.  Below each day, a batch
+writes to a folder of its own id, so a retry replaces its own output and nothing
+else.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from tripwire.functions.dates import utc_day
 from tripwire.operators import linear_models as lm
 from tripwire.sources import export_lines as el
 from tripwire.sources.readings import READING_COLUMNS, current_labels, row_digest
@@ -55,21 +58,23 @@ def _run(writer, once: bool) -> StreamingQuery:
     return query
 
 
-def stored_rows(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
-    """Every row that the batches of a stream have written; none before the first."""
-    schema = StructType([*schema.fields, StructField("batch", LongType()), StructField("day", DateType())])
-    path = spark._jvm.org.apache.hadoop.fs.Path(output)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+def stored_rows(spark: SparkSession, output: str, schema: StructType, days: list[date | None] | None = None) -> DataFrame:
+    """Rows that the batches of a stream have written, of some days or all; none before the first."""
+    schema = StructType([*schema.fields, StructField("day", DateType()), StructField("batch", LongType())])
+    folders = [output] if days is None else [f"{output}/day={day or '__HIVE_DEFAULT_PARTITION__'}" for day in days]
+    paths = [(folder, spark._jvm.org.apache.hadoop.fs.Path(folder)) for folder in folders]
+    written = [folder for folder, path in paths if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)]
+    if not written:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(output)
+    return spark.read.schema(schema).option("basePath", output).parquet(*written)
 
 
 def append_new(rows: DataFrame, keys: list[str], time: str, paths: StreamPaths, once: bool) -> StreamingQuery:
-    """Append each row whose ``keys`` no earlier row had, partitioned by batch and day of ``time``.
+    """Append each row whose ``keys`` no earlier row had, partitioned by UTC day of ``time`` and batch.
 
     Copies share their ``time``, so only stored rows of the same days can match.
     """
-    rows = rows.withColumn("day", F.to_date(time))
+    rows = rows.withColumn("day", utc_day(time))
     schema = StructType([f for f in rows.schema.fields if f.name != "day"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -77,13 +82,14 @@ def append_new(rows: DataFrame, keys: list[str], time: str, paths: StreamPaths,
         batch = batch.persist()
         try:
             days = [r["day"] for r in batch.select("day").distinct().collect()]
-            stored = stored_rows(spark, paths.output, schema).where(
-                (F.col("batch") != batch_id) & (F.col("day").isin(days) | F.col("day").isNull())
-            )
+            stored = stored_rows(spark, paths.output, schema, days).where(F.col("batch") != batch_id)
             seen = stored.select(*(F.col(k).alias(f"_seen_{k}") for k in keys))
             same = [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in keys]
             fresh = batch.dropDuplicates(keys).join(seen, same, "left_anti")
-            fresh.write.mode("overwrite").partitionBy("day").parquet(f"{paths.output}/batch={batch_id}")
+            # One file a day, or several of a good size.
+            placed = fresh.withColumn("batch", F.lit(batch_id)).hint("rebalance", "day")
+            writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("day", "batch").parquet(paths.output)
         finally:
             batch.unpersist()
 
