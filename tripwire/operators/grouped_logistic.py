@@ -73,7 +73,7 @@ def fit_logistic_by_group(rows: DataFrame, key: str, features: list[str], passes
     improving by less than that.
     """
     width = len(features)
-    rows = cut_lineage(rows.select(F.col(key), F.col("label").cast("double"), *features))
+    rows = cut_lineage(rows.select(F.col(key), F.col("label").cast("double"), *features)).persist()
     zeros = F.array(*[F.lit(0.0)] * width)
     start = [zeros.alias("weights"), zeros.alias("base"), zeros.alias("move"), F.lit(float("-inf")).alias("reached")]
     states = cut_lineage(rows.select(key).distinct().select(key, *start))
@@ -95,4 +95,5 @@ def fit_logistic_by_group(rows: DataFrame, key: str, features: list[str], passes
         moved = cut_lineage(totals.mapInArrow(_advance(key, width), schema))
         finished.append(moved.where("done").select(key, F.col("base").alias("weights")))
         states = moved.where("not done").drop("done")
+    rows.unpersist()
     return reduce(DataFrame.union, [*finished, states.select(key, F.col("base").alias("weights"))])

@@ -70,8 +70,9 @@ def metric_intervals(pairs: DataFrame, resamples: int = 200) -> DataFrame:
     partitioning of the rows changes them.
     """
     tried = F.col("resample")
-    weight = F.when(tried < 0, 1).otherwise(poisson_weight(keyed_unit(tried, F.col("reading_id"))))
     repeated = pairs.select("scorer", "reading_id", "label", "prediction", F.explode(F.sequence(F.lit(-1), F.lit(resamples - 1))).alias("resample"))
+    repeated = repeated.withColumn("u", keyed_unit(tried, F.col("reading_id")))  # computed once, compared often
+    weight = F.when(tried < 0, 1).otherwise(poisson_weight(F.col("u")))
     by = ["scorer", "resample"]
     cells = cut_lineage(repeated.groupBy(*by, "label", "prediction").agg(F.sum(weight).alias("n")))
     overall = cm.overall(cells, by).select(*by, F.lit("accuracy").alias("metric"), F.lit(None).cast("double").alias("label"),
