@@ -60,6 +60,13 @@ def test_fewer_candidates_than_asked_for(spark):
     assert product_search.top_products(table.where("false"), "vec_id = 0").count() == 0
 
 
+def test_repeated_vector_ids(spark):
+    rows = [(0, [1.0, 2.0]), (1, [9.0, 1.0]), (1, [3.0, 2.0]), (2, [1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    assert [tuple(r) for r in nearest_vectors.nearest_vectors(table, "vec_id = 0").orderBy("rank").collect()] == [(0, 1, 2, 1.0), (0, 2, 1, 2.0)]
+    assert [tuple(r)[1:3] for r in product_search.top_products(table, "vec_id = 0").orderBy("rank").collect()] == [(1, 1), (2, 2)]
+
+
 def test_archive_records(spark):
     page = "<title>A &amp; B</title><script>no()</script><p>One<br>two <b>three</b></p><a href='/x?a=1&amp;b=2'>go</a>"
     rows = [(1, "http://a.example/1", page), (2, None, None), (3, "http://a.example/3", "<!-- open <p>lost")]

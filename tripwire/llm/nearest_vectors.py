@@ -70,7 +70,8 @@ def nearest_vectors(vectors: DataFrame, is_query: str, count: int = 10) -> DataF
     on ``vec_id``.  Returns query_id, rank (from 1), vec_id and score, the
     Euclidean distance in double precision, with ties to the smaller vec_id.
     Vectors that are null, zero, or hold null or non-finite components take no
-    part.  With fewer other rows than ``count``, all are returned.
+    part.  With fewer other rows than ``count``, all are returned.  Of rows with
+    the same vec_id, one takes part: the one whose components come first in order.
     """
     usable = usable_vectors(vectors).where(F.exists("vector", lambda x: x != 0))
 

@@ -71,7 +71,8 @@ def top_products(vectors: DataFrame, is_query: str, count: int = 20, scale: int
     ``vectors`` holds ``vec_id`` and ``embedding``; ``is_query`` is a condition
     on ``vec_id``.  Returns query_id, rank (from 1), vec_id and score, with ties
     to the smaller vec_id.  Vectors that are null or hold null or non-finite
-    components take no part.  Products must stay below 2^53.
+    components take no part, and of rows with the same vec_id one does: the one
+    whose components come first in order.  Products must stay below 2^53.
     """
     whole = usable_vectors(vectors).withColumn(
         "vector", F.transform("vector", lambda x: F.floor(F.lit(float(scale)) * x).cast("double"))
