@@ -56,6 +56,16 @@ def test_late_arrivals_resume(spark):
     want = duck(folder).execute(LATE_ARRIVALS_SQL).fetchall()
     assert sum(row[2] for row in want) > 0
     assert_same_rows(counts.collect(), want)
+    assert_same_rows(late_arrivals(readings, store).collect(), want)
+
+
+def test_late_arrivals_of_files_that_land_late(spark):
+    folder = data_dir("sf0.001")
+    readings = tables.table(spark, folder, tables.READINGS)
+    store = tempfile.mkdtemp(prefix="late-")
+    missing = F.to_date("received_at").between("2026-03-03", "2026-03-05") | (F.col("machine_id") % 7 == 0)
+    late_arrivals(readings.where(~missing), store)
+    assert_same_rows(late_arrivals(readings, store).collect(), duck(folder).execute(LATE_ARRIVALS_SQL).fetchall())
 
 
 def _land_and_run(spark, table, run):
@@ -81,9 +91,10 @@ def test_predictions_count_once_in_any_order(spark):
     folder = data_dir("odd")
     outputs = tables.table(spark, folder, tables.SCORER_OUTPUTS)
     labels = sj.static_labels(tables.table(spark, folder, tables.READINGS)).cache()
-    paths = sj.StreamPaths.under(tempfile.mkdtemp(prefix="stream-out-"))
-    _land_and_run(spark, outputs, lambda stream: sj.log_predictions(stream, labels, paths))
-    got = sj.confusion_cells(spark.read.parquet(paths.output))
+    root = tempfile.mkdtemp(prefix="stream-out-")
+    paths = sj.StreamPaths.under(root)
+    _land_and_run(spark, outputs, lambda stream: sj.count_predictions(stream, labels, paths, f"{root}/cells"))
+    got = sj.confusion_cells(spark, f"{root}/cells")
     once = outputs.dropDuplicates(["score_id"]).where("prediction is not null").join(labels, "reading_id")
     want = once.groupBy("scorer", "label", "prediction").count()
     assert normalized(got.collect()) == normalized(want.collect())

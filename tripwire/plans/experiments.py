@@ -92,7 +92,7 @@ def split_examples(examples: DataFrame, preset: Preset) -> tuple[DataFrame, Data
 
 
 def part_sizes(spark: SparkSession, preset: Preset, out_dir: str) -> tuple[int, int]:
-    """Training and test rows of a class experiment that ran in ``out_dir``."""
+    """Training and test rows of a class experiment whose examples lie in ``out_dir``."""
     if preset.family == "perceptron":
         rows = spark.read.schema("u double, outcome string").parquet(f"{out_dir}/prepared")
         rows = rows.where(F.col("outcome") == "prepared")
@@ -167,6 +167,11 @@ def class_experiment(
     examples = load_examples(
         spark, lines, out_dir, file_prefix=preset.file_prefix, non_negative=preset.non_negative
     )
+    return class_experiment_on(spark, examples, preset, out_dir)
+
+
+def class_experiment_on(spark: SparkSession, examples: DataFrame, preset: Preset, out_dir: str) -> DataFrame:
+    """A class-report experiment on validated examples."""
     train, test = split_examples(examples, preset)
     if preset.family == "tree" and not train.isEmpty():
         report = _tree_report(spark, train, test, out_dir)
@@ -240,12 +245,19 @@ def svm_experiment(
 def svm_experiment_at_caps(
     spark: SparkSession, lines: DataFrame, preset: Preset, caps: list[int], out_dir: str
 ) -> DataFrame:
-    """The SVM experiment for several iteration caps from one fit, one row per ``cap``.
+    """The SVM experiment for several iteration caps from one fit, one row per ``cap``."""
+    examples = load_examples(spark, lines, out_dir, file_prefix=preset.file_prefix)
+    return svm_reports_at_caps(spark, examples, preset, caps, out_dir)
+
+
+def svm_reports_at_caps(
+    spark: SparkSession, examples: DataFrame, preset: Preset, caps: list[int], out_dir: str
+) -> DataFrame:
+    """``svm_experiment_at_caps`` on validated examples.
 
     Also writes the weights after every iteration (``<out_dir>/weight_trace``) and
     the curves of each cap (``<out_dir>/cap_<cap>``).
     """
-    examples = load_examples(spark, lines, out_dir, file_prefix=preset.file_prefix)
     train = sample(examples, "line_id", preset.seed, preset.train_share)
     test = cut_lineage(subtract_rows(examples, train, ["features", "label"]))
     fit = fit_svm(train, cap=max(caps))

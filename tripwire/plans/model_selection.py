@@ -63,18 +63,29 @@ def run_all_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All eight experiments on every export line of a folder, one row each.
 
     ``accuracy`` is null for the SVMs, which report curves, and ``area_under_roc``
-    for the others.  An empty table gives counts of 0 and no figures.
+    for the others.  An empty table gives counts of 0 and no figures.  Experiments
+    with the same rules for lines share one set of examples, and the SVMs one fit.
     """
+    root = _folder(spark, tables_dir, "experiments")
     lines = tables.table(spark, tables_dir, tables.READING_LINES)
+    examples_dir = f"{root}/examples"
+    examples = ex.load_examples(spark, lines, examples_dir, file_prefix=None)
+    caps = sorted({preset.params["cap"] for preset in ex.PRESETS.values() if preset.family == "svm"})
+    svms = ex.svm_reports_at_caps(spark, examples, ex.PRESETS["svm_1000"], caps, f"{root}/svm")
+    by_cap = {r["cap"]: r for r in svms.collect()}
     rows = []
     for name, preset in ex.PRESETS.items():
-        out_dir = _folder(spark, tables_dir, f"experiments/{name}")
-        report = ex.run_experiment(spark, lines, name, out_dir)
+        out_dir = f"{root}/{name}"
         if preset.family == "svm":
-            found = report.first()
+            found = by_cap[preset.params["cap"]]
             rows.append((name, found["n_train"], found["n_test"], None, found["area_under_roc"]))
             continue
-        n_train, n_test = ex.part_sizes(spark, preset, out_dir)
+        if preset.family == "perceptron" or preset.non_negative:
+            report = ex.run_experiment(spark, lines, name, out_dir)
+            n_train, n_test = ex.part_sizes(spark, preset, out_dir)
+        else:
+            report = ex.class_experiment_on(spark, examples, preset, out_dir)
+            n_train, n_test = ex.part_sizes(spark, preset, examples_dir)
         accuracy = report.where("metric = 'accuracy'").first()
         rows.append((name, n_train, n_test, accuracy["value"] if accuracy else None, None))
     return spark.createDataFrame(

@@ -59,17 +59,18 @@ def stream_score_readings(
 
 def stream_confusion_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running confusion cells per scorer as logged predictions stream in."""
-    root = table_path(spark, "streams", source_key(tables_dir), "confusion_cells")
+    root = table_path(spark, "streams", source_key(tables_dir), "prediction_cells")
     labels_path = write_table(
         sj.static_labels(tables.table(spark, tables_dir, tables.READINGS)), f"{root}/labels"
     )
     paths = sj.StreamPaths.under(root)
-    sj.log_predictions(
+    sj.count_predictions(
         sj.file_stream(spark, table_files(tables_dir, tables.SCORER_OUTPUTS)),
         spark.read.parquet(labels_path),
         paths,
+        f"{root}/cells",
     )
-    return sj.confusion_cells(spark.read.parquet(paths.output))
+    return sj.confusion_cells(spark, f"{root}/cells")
 
 
 # ------------------------------------------------------------------ merge
@@ -137,18 +138,22 @@ def late_arrivals(readings: DataFrame, store: str, delay_days: int = 7) -> DataF
     read ``delay_days`` or more before the latest reading of all earlier days.
     Rows without a read time and those of the first day are never dropped.
 
-    Counts per day and machine are kept in ``store``.  The next call starts at
-    the last day counted, whose deliveries may have been incomplete.
+    Counts per day and machine are kept in ``store``.  The next call starts at the
+    first day with deliveries that were not counted yet, whenever they landed.
     """
     spark = readings.sparkSession
     rows = readings.select("machine_id", "read_at", utc_day("received_at").alias("day"))
     counted = latest_version(spark, store)
-    last = counted.agg(F.max("day")).first()[0] if counted is not None else None
     high = F.lit(None).cast("timestamp")
-    if last is not None:
-        counted = counted.where(F.col("day") < F.lit(last))
+    if counted is not None:
+        known = counted.groupBy("day").agg(F.sum("n_deliveries").alias("known"))
+        grown = rows.groupBy("day").count().join(known, "day", "left").where("known is null or count > known")
+        start = grown.agg(F.min("day")).first()[0]
+        if start is None:
+            return _by_machine(counted)
+        counted = counted.where(F.col("day") < F.lit(start))
         high = F.lit(counted.agg(F.max("latest")).first()[0]).cast("timestamp")
-        rows = rows.where(F.col("day") >= F.lit(last))
+        rows = rows.where(F.col("day") >= F.lit(start))
     earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = rows.groupBy("day").agg(F.max("read_at").alias("latest"))
     limits = days.select("day", F.greatest(high, F.max("latest").over(earlier)).alias("high"))
@@ -162,10 +167,13 @@ def late_arrivals(readings: DataFrame, store: str, delay_days: int = 7) -> DataF
             F.max("read_at").alias("latest"),
         )
     )
-    if last is not None:
+    if counted is not None:
         fresh = counted.select(*fresh.columns).unionByName(fresh)
-    stored = write_version(fresh, store, [])
-    return stored.groupBy("machine_id").agg(
+    return _by_machine(write_version(fresh, store, []))
+
+
+def _by_machine(counted: DataFrame) -> DataFrame:
+    return counted.groupBy("machine_id").agg(
         F.sum("n_deliveries").alias("n_deliveries"), F.sum("n_dropped").alias("n_dropped")
     )
 

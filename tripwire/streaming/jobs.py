@@ -14,6 +14,7 @@ else.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -69,10 +70,19 @@ def stored_rows(spark: SparkSession, output: str, schema: StructType, days: list
     return spark.read.schema(schema).option("basePath", output).parquet(*written)
 
 
-def append_new(rows: DataFrame, keys: list[str], time: str, paths: StreamPaths, once: bool) -> StreamingQuery:
+def append_new(
+    rows: DataFrame,
+    keys: list[str],
+    time: str,
+    paths: StreamPaths,
+    once: bool,
+    then: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
     """Append each row whose ``keys`` no earlier row had, partitioned by UTC day of ``time`` and batch.
 
     Copies share their ``time``, so only stored rows of the same days can match.
+    ``then`` is called with the rows that a batch has appended and the batch's id,
+    once more with the same rows if the batch is retried.
     """
     rows = rows.withColumn("day", utc_day(time))
     schema = StructType([f for f in rows.schema.fields if f.name != "day"])
@@ -90,6 +100,8 @@ def append_new(rows: DataFrame, keys: list[str], time: str, paths: StreamPaths,
             placed = fresh.withColumn("batch", F.lit(batch_id)).hint("rebalance", "day")
             writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("day", "batch").parquet(paths.output)
+            if then is not None:
+                then(stored_rows(spark, paths.output, schema, days).where(F.col("batch") == batch_id), batch_id)
         finally:
             batch.unpersist()
 
@@ -141,11 +153,13 @@ def score_readings(
     return append_new(rows, READING_KEYS, "received_at", paths, once)
 
 
-def log_predictions(
-    outputs: DataFrame, labels: DataFrame, paths: StreamPaths, *, once: bool = True
+def count_predictions(
+    outputs: DataFrame, labels: DataFrame, paths: StreamPaths, cells: str, *, once: bool = True
 ) -> StreamingQuery:
-    """Append each logged prediction with its reading's label once, to be counted into cells.
+    """Count each logged prediction once, under its reading's label, into the table ``cells``.
 
+    Every micro-batch adds its own counts, so reading the table costs a few rows a
+    batch and not the log of predictions, which only serves to tell copies.
     ``labels`` is a static ``reading_id, label`` table (the current labels,
     written once before the stream starts, so micro-batches join against stored
     files instead of recomputing them).
@@ -153,12 +167,22 @@ def log_predictions(
     logged = outputs.select("score_id", "reading_id", "scorer", "scored_at", "prediction")
     joined = logged.where(F.col("prediction").isNotNull()).join(labels, on="reading_id")
     rows = joined.select("score_id", "scorer", "scored_at", "label", "prediction")
-    return append_new(rows, ["score_id"], "scored_at", paths, once)
+
+    def add(fresh: DataFrame, batch_id: int) -> None:
+        counts = fresh.groupBy(*CELL).agg(F.count("*").alias("n")).withColumn("batch", F.lit(batch_id))
+        writer = counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch").parquet(cells)
+
+    return append_new(rows, ["score_id"], "scored_at", paths, once, add)
+
+
+CELL = ["scorer", "label", "prediction"]
 
 
-def confusion_cells(logged: DataFrame) -> DataFrame:
-    """Confusion counts per scorer of the predictions logged so far."""
-    return logged.groupBy("scorer", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+def confusion_cells(spark: SparkSession, cells: str) -> DataFrame:
+    """Confusion counts per scorer of all batches so far."""
+    counts = spark.read.schema("scorer string, label double, prediction double, n long, batch long").parquet(cells)
+    return counts.groupBy(*CELL).agg(F.sum("n").alias("n"))
 
 
 def static_labels(readings: DataFrame) -> DataFrame:
