@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import replace
 from operator import mul
 
 import pytest
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.linalg import Vectors
 
 from tests.conftest import data_dir
 from tripwire.plans import experiments as ex
@@ -105,3 +108,21 @@ def test_stored_copies_score_like_the_fitted_models(spark):
             assert r["svm_score"] == pytest.approx(sum(map(mul, weights, x)), rel=1e-6, abs=1e-6)
             z = sum(map(mul, coefficients, x))
             assert r["logistic_score"] == pytest.approx(1 / (1 + math.exp(-max(min(z, 700), -700))), abs=1e-6)
+
+
+@pytest.mark.parametrize("name", ["logistic", "boosted_trees"])
+def test_reports_equal_a_direct_fit(spark, name):
+    tiny, preset = data_dir("sf0.001"), ex.PRESETS[name]
+    learner = {
+        "logistic": LogisticRegression(fitIntercept=False, maxIter=100, tol=1e-6),
+        "boosted_trees": GBTClassifier(maxIter=3, maxDepth=5, stepSize=0.1, seed=0),
+    }[name]
+    parts = {True: [], False: []}
+    for r in mj.model_examples(spark, tiny, preset.file_prefix).collect():
+        u = int(hashlib.md5(f"11:{r['line_id']}".encode()).hexdigest()[:8], 16) / 2**32
+        parts[u < preset.train_share].append((Vectors.dense(r["features"]), r["label"]))
+    train, test = (spark.createDataFrame(parts[side], ["features", "label"]) for side in (True, False))
+    judged = learner.fit(train).transform(test).groupBy("label", "prediction").count().collect()
+    report = _report(getattr(mj, f"{name}_experiment")(spark, tiny))
+    cells = {k[1:]: v for k, v in report.items() if k[0] == "confusion" and v}
+    assert cells == {(r["label"], r["prediction"]): r["count"] for r in judged}

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir, duck, normalized
-from tripwire.plans.stream_jobs import late_arrivals, merge_current_readings, read_store
+from tripwire.plans.stream_jobs import late_arrivals, merge_current_readings, read_store, stream_confusion_cells
 from tripwire.plans.stream_sql import LATE_ARRIVALS_SQL
 from tripwire.sources import tables
 from tripwire.sources.readings import READING_COLUMNS, current_and_conflicts
@@ -98,3 +98,10 @@ def test_predictions_count_once_in_any_order(spark):
     once = outputs.dropDuplicates(["score_id"]).where("prediction is not null").join(labels, "reading_id")
     want = once.groupBy("scorer", "label", "prediction").count()
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_no_predictions_no_cells(spark, tmp_path):
+    folder = data_dir("odd")
+    for name in (tables.SCORER_OUTPUTS, tables.READINGS):
+        tables.table(spark, folder, name).where("false").coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert stream_confusion_cells(spark, str(tmp_path)).count() == 0
