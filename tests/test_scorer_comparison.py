@@ -9,9 +9,12 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from statistics import mean, variance
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.conftest import data_dir
+from tripwire.functions.digests import keyed_numbers
 from tripwire.operators import calibration, score_comparison
 from tripwire.operators.ranks import ranked
 from tripwire.plans import balanced_exports as be
@@ -92,6 +95,21 @@ def test_bootstrap_intervals(spark):
     assert {(r["scorer"], r["metric"], r["label"]): tuple(r)[3:] for r in again.collect()} == found
 
 
+def test_keyed_numbers_of_arrays():
+    keys = np.array([0, -1, 7, 1_000_046_685, -(2**63), 2**63 - 1])
+    for seed, found in zip((0, 42, 199, 12_345), keyed_numbers((0, 42, 199, 12_345), keys)):
+        assert found.tolist() == [int(hashlib.md5(f"{seed}:{k}".encode()).hexdigest()[:8], 16) for k in keys]
+
+
+def test_resamples_do_not_repeat_rows():
+    batch = pa.RecordBatch.from_pydict(
+        {"scorer": ["a", "a", "b"] * 50, "reading_id": list(range(150)), "label": [1.0] * 150, "prediction": [0.0, 1.0, 0.0] * 50}
+    )
+    (found,) = score_comparison._resampled_cells(20)([batch])
+    assert found.num_rows == 3 and {len(sizes) for sizes in found["sizes"].to_pylist()} == {21}
+    assert [sizes[0] for sizes in found["sizes"].to_pylist()] == [50, 50, 50]
+
+
 def test_calibration_is_the_best_rising_fit(spark):
     draw = random.Random(3)
     rows = [("s", round(draw.random() * 3, 2), float(draw.random() < 0.4)) for _ in range(600)] + [("up", float(i), float(i > 3)) for i in range(8)]

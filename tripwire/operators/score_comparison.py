@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwire.functions.hashing import keyed_unit
+from tripwire.functions.digests import keyed_numbers
 from tripwire.operators import class_metrics as cm
 from tripwire.operators import threshold_curves as tc
 from tripwire.workspace import cut_lineage
@@ -55,10 +55,32 @@ def compare_areas(scores: DataFrame) -> DataFrame:
     )
 
 
-def poisson_weight(u: Column) -> Column:
-    """Poisson number of mean 1 for a uniform number, which has 32 bits."""
-    reached = [sum(1 / math.factorial(i) for i in range(k + 1)) / math.e for k in range(13)]
-    return reduce(add, ((u >= limit).cast("int") for limit in reached))
+def poisson_weights(numbers: np.ndarray) -> np.ndarray:
+    """Poisson numbers of mean 1 for uniform 32-bit numbers."""
+    weights = np.zeros(len(numbers), np.uint8)
+    for k in range(13):
+        reached = math.ceil(sum(1 / math.factorial(i) for i in range(k + 1)) / math.e * 2**32)
+        if reached < 2**32:
+            weights += numbers >= np.uint32(reached)
+    return weights
+
+
+def _resampled_cells(resamples: int):
+    """Per batch, one row for each cell of a scorer: its size, then its weight in every resample."""
+
+    def sums(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.select(["scorer", "label", "prediction"])
+            cell = keys.to_pandas().groupby(keys.schema.names, dropna=False).ngroup().to_numpy()
+            first = np.unique(cell, return_index=True)[1]
+            numbers = keyed_numbers(range(resamples), batch.column("reading_id").to_numpy())
+            found = [np.bincount(cell), *(np.bincount(cell, poisson_weights(drawn)) for drawn in numbers)]
+            sizes = pa.array(list(np.stack(found, axis=1).astype(np.int64)), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*keys.take(pa.array(first)).columns, sizes], [*keys.schema.names, "sizes"])
+
+    return sums
 
 
 def metric_intervals(pairs: DataFrame, resamples: int = 200) -> DataFrame:
@@ -66,15 +88,16 @@ def metric_intervals(pairs: DataFrame, resamples: int = 200) -> DataFrame:
 
     ``pairs`` holds scorer, reading_id, label and prediction.  Each resample
     weights a reading by a Poisson number that depends on the reading and the
-    resample alone, so all resamples are sums of one aggregate, and no order or
-    partitioning of the rows changes them.
+    resample alone, so all resamples are sums of one pass, and no order or
+    partitioning of the rows changes them.  The sums are taken where the rows lie:
+    no row is repeated for its resamples.
     """
     tried = F.col("resample")
-    repeated = pairs.select("scorer", "reading_id", "label", "prediction", F.explode(F.sequence(F.lit(-1), F.lit(resamples - 1))).alias("resample"))
-    repeated = repeated.withColumn("u", keyed_unit(tried, F.col("reading_id")))  # computed once, compared often
-    weight = F.when(tried < 0, 1).otherwise(poisson_weight(F.col("u")))
+    rows = pairs.select("scorer", F.col("reading_id").cast("long"), F.col("label").cast("double"), F.col("prediction").cast("double"))
+    sums = rows.mapInArrow(_resampled_cells(resamples), "scorer string, label double, prediction double, sizes array<bigint>")
+    sums = sums.select("scorer", "label", "prediction", F.posexplode("sizes").alias("resample", "n")).withColumn("resample", tried - 1)
     by = ["scorer", "resample"]
-    cells = cut_lineage(repeated.groupBy(*by, "label", "prediction").agg(F.sum(weight).alias("n")))
+    cells = cut_lineage(sums.groupBy(*by, "label", "prediction").agg(F.sum("n").alias("n")))
     overall = cm.overall(cells, by).select(*by, F.lit("accuracy").alias("metric"), F.lit(None).cast("double").alias("label"),
                                            F.coalesce("accuracy", F.lit(0.0)).alias("value"))
     figures = F.inline(F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("precision", "recall", "f1"))))
