@@ -57,6 +57,20 @@ def test_svm_matches_brute_force(spark, cap):
     assert len(fit.trace) == t and fit.trace[-1][1] == fit.weights
 
 
+def test_svm_iterations_share_one_job_unless_rows_are_many(spark):
+    x, y = noisy_rows(300)
+    rows, tracker = frame(spark, x, y), spark.sparkContext.statusTracker()
+    fits, jobs = [], []
+    for limit in (300, 299):
+        spark.sparkContext.setJobGroup(f"svm-{limit}", "")
+        fits.append(fit_svm(rows, cap=50, rows_in_one_task=limit))
+        jobs.append(len(tracker.getJobIdsForGroup(f"svm-{limit}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] < 10 and fits[0].iterations == fits[1].iterations == 50
+    for one, many in zip(fits[0].trace, fits[1].trace):
+        assert one[1] == pytest.approx(many[1], rel=1e-9, abs=1e-12) and one[3] == many[3]
+
+
 def test_svm_matches_legacy_trainer(spark):
     from pyspark.mllib.classification import SVMWithSGD
     from pyspark.mllib.regression import LabeledPoint
