@@ -47,6 +47,13 @@ def test_means_of_the_last_day(spark):
         assert r["means"] == pytest.approx([mean, -mean])
 
 
+def test_means_take_linear_time_in_a_busy_hour(spark, capfd):
+    rows = spark.range(100).select(F.lit(1).alias("machine"), F.timestamp_seconds("id").alias("at"), F.rand(1).alias("x"))
+    with_trailing_means(rows, "machine", "at", ["x"]).explain()
+    # Spark sums a frame that reaches to the end of the group anew for every row
+    assert "Window" in (plan := capfd.readouterr().out) and "unboundedfollowing" not in plan
+
+
 def test_neighbours_form_one_ring(spark):
     rows = spark.range(50).select(F.col("id").alias("line_id"), F.array(F.col("id").cast("double")).alias("features"))
     found = {r["line_id"]: r["others"][0] for r in si.with_neighbour(rows, "line_id", 12).collect()}

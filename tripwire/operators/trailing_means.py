@@ -32,8 +32,10 @@ def with_trailing_means(rows: DataFrame, group: str, time: str, values: Sequence
 
     twice = timed.withColumn("_later", F.explode(F.array(F.lit(0), F.lit(hours * HOUR))))
     twice = twice.withColumn("_at", F.col("_at") + F.col("_later")).withColumn("_hour", F.col("_hour") + F.col("_later"))
-    in_hour = Window.partitionBy(group, "_hour").orderBy("_at")
-    so_far, to_come = in_hour.rangeBetween(Window.unboundedPreceding, 0), in_hour.rangeBetween(1, Window.unboundedFollowing)
+    in_hour = Window.partitionBy(group, "_hour")
+    so_far = in_hour.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    # Read backwards: a frame that reaches to the end is summed anew for every row.
+    to_come = in_hour.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
     own = F.col("_later") == 0
     ends = twice.select(
         "*",
