@@ -37,11 +37,8 @@ def with_trailing_means(rows: DataFrame, group: str, time: str, values: Sequence
     # Read backwards: a frame that reaches to the end is summed anew for every row.
     to_come = in_hour.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
     own = F.col("_later") == 0
-    ends = twice.select(
-        "*",
-        *(F.sum(F.when(own, v)).over(so_far).alias(f"_s{i}") for i, v in enumerate(sums)),
-        *(F.sum(F.when(~own, v)).over(to_come).alias(f"_e{i}") for i, v in enumerate(sums)),
-    ).where(own)
+    ends = twice.select("*", *(F.sum(F.when(~own, v)).over(to_come).alias(f"_e{i}") for i, v in enumerate(sums)))
+    ends = ends.select("*", *(F.sum(F.when(own, v)).over(so_far).alias(f"_s{i}") for i, v in enumerate(sums))).where(own)
 
     def total(i: int) -> Column:
         return F.col(f"_s{i}") + F.coalesce(f"_b{i}", F.lit(0)) + F.coalesce(f"_e{i}", F.lit(0))
