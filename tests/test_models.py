@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripwire.operators import estimators as est
 from tripwire.operators import linear_models as lm
 from tripwire.operators import trees
+from tripwire.operators.forests import bin_limits, binned_counts, fit_forest
 from tripwire.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from tripwire.operators.svm import fit_svm
 from tripwire.plans.experiments import tree_rule_table
@@ -134,6 +135,21 @@ def test_forest_vote_counts_every_tree(spark):
         assert pred == (1.0 if votes * 2 > 15 else 0.0)
 
 
+def test_forest_grows_from_counts_of_equal_rows(spark, tmp_path):
+    x, y = noisy_rows(600)
+    once = frame(spark, x, y)
+    many = once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("copy")
+    # Fifty copies of every row are no more work for the trees, yet all of them count.
+    cuts = bin_limits(many, 32)
+    assert binned_counts(many, cuts).count() == binned_counts(once, cuts).count()
+    model = fit_forest(est.random_forest(num_trees=15), many, f"{tmp_path}/forest")
+    sizes = [nodes[0].n_rows for nodes in trees.saved_ensemble_nodes(spark, f"{tmp_path}/forest").values()]
+    assert len(set(sizes)) > 1 and all(abs(n - 30_000) < 6 * 30_000**0.5 for n in sizes)
+    spark_model = est.random_forest(num_trees=15).fit(est.with_vector(many))
+    right, wanted = (est.predict(m, once, ["label"]).where("prediction = label").count() for m in (model, spark_model))
+    assert abs(right - wanted) < 30
+
+
 def test_tree_routing_matches_model(spark):
     x, y = noisy_rows(500, seed=4)
     df = frame(spark, x, y)
