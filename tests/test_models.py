@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripwire.operators import estimators as est
 from tripwire.operators import linear_models as lm
-from tripwire.operators import trees
+from tripwire.operators import svm, trees
 from tripwire.operators.forests import bin_limits, binned_counts, fit_forest
 from tripwire.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from tripwire.operators.svm import fit_svm
@@ -72,6 +72,29 @@ def test_svm_iterations_share_one_job_unless_rows_are_many(spark):
         assert one[1] == pytest.approx(many[1], rel=1e-9, abs=1e-12) and one[3] == many[3]
 
 
+@pytest.mark.parametrize("held", [0, 100, 1000])
+def test_svm_reads_only_rows_near_the_margin(spark, monkeypatch, held):
+    monkeypatch.setattr(svm, "ROWS_PER_CHUNK", 5)
+    monkeypatch.setattr(svm, "MOST_HELD", held)
+    x, y = noisy_rows(400)
+    x[7, 2] = np.nan  # made up: a row without a margin
+    rows, tracker = frame(spark, x, y), spark.sparkContext.statusTracker()
+    one = fit_svm(rows, cap=150)
+    spark.sparkContext.setJobGroup(f"svm-held-{held}", "")
+    many = fit_svm(rows, cap=150, rows_in_one_task=0)
+    jobs = len(tracker.getJobIdsForGroup(f"svm-held-{held}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert held < 1000 or jobs < 100
+    assert one.iterations == many.iterations and one.n_rows == many.n_rows == 400
+    for a, b in zip(one.trace, many.trace):
+        assert a[1] == pytest.approx(b[1], rel=1e-9, abs=1e-12) and a[3] == b[3]
+
+
+def test_svm_without_a_complete_row(spark):
+    x, y = np.full((3, 5), np.nan), np.array([0.0, 1.0, 1.0])
+    assert fit_svm(frame(spark, x, y), cap=3, rows_in_one_task=0).weights == [0.0] * 5
+
+
 def test_svm_matches_legacy_trainer(spark):
     from pyspark.mllib.classification import SVMWithSGD
     from pyspark.mllib.regression import LabeledPoint
