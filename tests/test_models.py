@@ -263,6 +263,22 @@ def test_any_number_of_stored_models(spark, monkeypatch, at_once):
     assert judged.count() == n and judged.where("accuracy = 1 and area_under_roc = 1").count() == n - 1
 
 
+def test_scores_of_a_task_are_limited(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(lm, "SCORES_A_TASK", 10)
+    monkeypatch.setattr(
+        lm.tc, "threshold_counts", lambda df, by, f=lm.tc.threshold_counts: seen.append(df.rdd.glom().map(len).collect()) or f(df, by)
+    )
+    models = spark.range(3).selectExpr(
+        "id as model_id", "'svm' as family", "array(double(id), 0d, 0d, 0d, 0d) as weights", "0d as intercept", "0d as threshold"
+    )
+    x = "double(id) as temperature, 0d as vibration, 0d as pressure, 0d as speed, 0d as current, double(id >= 20) as label"
+    examples = spark.range(0, 40, 1, 1).selectExpr(*x.split(", "))
+    areas = {r["model_id"]: r["area_under_roc"] for r in lm.evaluate_models(examples, models).collect()}
+    assert areas == pytest.approx({0: 0.5, 1: 1.0, 2: 1.0})
+    assert sum(seen[0]) == 120 and max(seen[0]) <= 2 * 10
+
+
 def test_models_without_examples(spark):
     kinds = "temperature double, vibration double, pressure double, speed double, current double, label double"
     models = spark.createDataFrame(

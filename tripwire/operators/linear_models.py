@@ -19,6 +19,7 @@ from tripwire.sources.tables import SENSOR_COLUMNS
 from tripwire.workspace import cut_lineage, write_and_read
 
 MODELS_AT_ONCE = 100_000  # about 100 bytes each
+SCORES_A_TASK = 250_000  # a task that counts equal scores holds all that differ, about 100 bytes each
 
 
 @dataclass(frozen=True)
@@ -149,7 +150,10 @@ def evaluate_models(examples: DataFrame, models: DataFrame) -> DataFrame:
         share((predicted == 1) & (label == 1), predicted == 1).alias("precision_1"),
         *(share((predicted == c) & (label == c), predicted.isNotNull() & (label == c)).alias(f"recall_{c}") for c in (0, 1)),
     )
-    areas = tc.curve_areas(tc.threshold_counts(scored, ["model_id"]), ["model_id"]).drop("n_pos", "n_neg")
+    # Each example has as many scores as there are models, so the curves take fewer examples a task.
+    dealt = examples.repartition(examples.count() * usable.count() // SCORES_A_TASK + 1)
+    margins = with_every_model(dealt, usable).select("model_id", "label", model_margin().alias("score"))
+    areas = tc.curve_areas(tc.threshold_counts(margins, ["model_id"]), ["model_id"]).drop("n_pos", "n_neg")
     found = usable.join(judged, "model_id", "left").join(areas, "model_id", "left")
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_pos")]
     precision = F.when(F.col("threshold").isNotNull(), F.coalesce("precision_1", F.lit(0.0))).alias("precision_1")
