@@ -158,6 +158,28 @@ def test_balanced_exports(spark):
     assert values == sorted((*r["features"], r["label"]) for r in found)
 
 
+@pytest.mark.parametrize("sent", [0, 200_000])
+def test_balanced_exports_rank_few_examples(spark, monkeypatch, sent):
+    seen = []
+    monkeypatch.setattr(be, "SPANS_TO_SEND", sent)
+    monkeypatch.setattr(be, "ranked", lambda rows, *by, f=be.ranked: seen.append(rows.count()) or f(rows, *by))
+    rows = [(i % 3 if i % 50 else 7, i or None, [float(i)], float(i % 7 == 0 and i % 50 > 0)) for i in range(3_000)]
+    examples = spark.createDataFrame(rows, "machine_id long, reading_id long, features array<double>, label double")
+    found = be.balanced_exports(examples).collect()
+
+    def digest(reading_id):
+        return "" if reading_id is None else hashlib.md5(f"11:{reading_id}".encode()).hexdigest()
+
+    want = []
+    for machine in (None, 0, 1, 2, 7):  # machine 7 never fails and has the example without an id
+        own = [r for r in rows if machine is None or r[0] == machine]
+        of = [sorted(digest(r[1]) for r in own if r[3] == y) for y in (0, 1)]
+        k = min(map(len, of))
+        want += [(machine, d, y, "train" if at < 7 * k // 10 else "test") for y in (0, 1) for at, d in enumerate(of[y][:k])]
+    assert sorted((str(r["machine_id"]), digest(r["reading_id"]), r["label"], r["part"]) for r in found) == sorted((str(m), *r) for m, *r in want)
+    assert 0 < seen[0] < len(rows) * 2 / 5
+
+
 def test_jobs_on_logged_scores(spark):
     folder = data_dir("sf0.001")
     areas = sc.compare_scorer_areas(spark, folder).collect()

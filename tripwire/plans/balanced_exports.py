build_balanced_exports: rank only the examples next to a cut

Symptom: build_balanced_exports shuffled every example four times, twice for each of its two exports, to number them by digest.
Evidence: on 2.27 million readings it wrote and read 780 MB of shuffle data, of which 312 MB dealt the examples out by range and 306 MB brought them together again for the row numbers; a task of that step held 285 MB.
Fix: examples are counted by export, label and first digit of their digest; these small counts tell for most digits whether all their examples are taken, and into which part they go, so only digits in which a part ends are ranked. The counts are broadcast up to 200,000 of them and joined by a shuffle above that.
Effect: at 1 GB of input CPU 1106 -> 861 s, shuffle 7.60 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 4824 -> 3810 s, shuffle 45.80 -> 13.90 GB, spill 4.29 -> 0.00 GB, read 3.58 -> 3.58 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 940 -> 503 MB; with hot keys, at 1 GB of input CPU 1081 -> 879 s, shuffle 9.25 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwire.operators.ranks import ranked
@@ -11,6 +11,7 @@ from tripwire.sources import tables
 from tripwire.workspace import cut_lineage, source_key, table_path
 
 ALL = "all_machines"
+SPANS_TO_SEND = 200_000  # about 100 bytes each, at most 32 for each machine; more are joined by a shuffle
 
 
 def balanced_exports(examples: DataFrame, seed: int = 11, train_tenths: int = 7) -> DataFrame:
@@ -21,19 +22,42 @@ def balanced_exports(examples: DataFrame, seed: int = 11, train_tenths: int = 7)
     keyed digest comes first; of these the first ``train_tenths`` tenths, rounded
     down, are the ``train`` part.  Returns export (its name), machine_id (null
     for all machines), reading_id, features, label and part.
+
+    Examples are counted by the first digit of their digest.  Only where an
+    export's train part or its test part ends between two examples of a digit does
+    their order matter, so only those are ranked; the others stay where they are.
     """
     own = F.format_string("machine_%04d", F.col("machine_id").cast("long"))
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("reading_id").cast("string")))
     keyed = examples.select(
         F.explode(F.array(F.lit(ALL), own)).alias("export"), "machine_id", "reading_id", "features", "label", digest.alias("digest")
-    )
-    numbered = ranked(keyed, ["export", "label"], "digest")
-    sizes = keyed.groupBy("export", "label").agg(F.count("*").alias("n")).groupBy("export")
-    taken = sizes.agg(F.min("n").alias("taken"), F.count("*").alias("labels")).where("labels = 2").drop("labels")
-    part = F.when(F.col("rank") <= F.floor(F.col("taken") * train_tenths / 10), "train").otherwise("test")
+    ).withColumn("digit", F.coalesce(F.substring("digest", 1, 1), F.lit("")))  # without a reading_id: before all others
+    spans = cut_lineage(digit_spans(keyed, train_tenths))
+    if spans.count() <= SPANS_TO_SEND:
+        spans = F.broadcast(spans)
+    first, last = F.col("before"), F.col("before") + F.col("n")
+    cut = ((first < F.col("train")) & (F.col("train") < last)) | (F.col("taken") < last)
+    by = ["export", "label", "digit"]
+    whole = keyed.join(spans.where(~cut), by).withColumn("rank", F.col("n"))
+    numbered = whole.unionByName(ranked(keyed.join(spans.where(cut), by), by, "digest"))
+    rank = F.col("before") + F.col("rank")
+    part = F.when(rank <= F.col("train"), "train").otherwise("test")
     machine = F.when(F.col("export") != ALL, F.col("machine_id")).alias("machine_id")
-    chosen = numbered.join(taken, "export").where("rank <= taken")
-    return chosen.select("export", machine, "reading_id", "features", "label", part.alias("part"))
+    return numbered.where(rank <= F.col("taken")).select("export", machine, "reading_id", "features", "label", part.alias("part"))
+
+
+def digit_spans(keyed: DataFrame, train_tenths: int) -> DataFrame:
+    """Examples per export, label and first digit (``n``) and with smaller digits (``before``), as far as any are taken.
+
+    ``taken`` is how many examples of each label the export takes, ``train`` how
+    many of them are training rows.  Exports without both labels are left out.
+    """
+    counts = keyed.groupBy("export", "label", "digit").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("export", "label").agg(F.sum("n").alias("n")).groupBy("export")
+    taken = sizes.agg(F.min("n").alias("taken"), F.count("*").alias("labels")).where("labels = 2").drop("labels")
+    smaller = Window.partitionBy("export", "label").orderBy("digit").rowsBetween(Window.unboundedPreceding, -1)
+    spans = counts.withColumn("before", F.coalesce(F.sum("n").over(smaller), F.lit(0))).join(taken, "export")
+    return spans.where("before < taken").withColumn("train", F.floor(F.col("taken") * train_tenths / 10))
 
 
 def build_balanced_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
