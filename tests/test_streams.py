@@ -87,6 +87,24 @@ def test_readings_arrive_in_any_order(spark):
     assert normalized(got.collect()) == normalized(readings.dropDuplicates().select(*columns).collect())
 
 
+def test_a_first_batch_is_read_once(spark, monkeypatch):
+    kept, joined, frame = [], [], type(spark.range(0))
+    monkeypatch.setattr(frame, "persist", lambda df, *level, f=frame.persist: kept.append(df) or f(df, *level))
+    find = sj.stored_rows
+    monkeypatch.setattr(sj, "stored_rows", lambda *a: joined.append(find(*a)) or joined[-1])
+    readings = tables.table(spark, data_dir("odd"), tables.READINGS).select(*READING_COLUMNS)
+    landing, paths = tempfile.mkdtemp(prefix="landing-"), sj.StreamPaths.under(tempfile.mkdtemp(prefix="stream-out-"))
+    counts = []
+    for _ in range(2):  # the second batch repeats the first
+        readings.coalesce(1).write.mode("append").parquet(landing)
+        sj.ingest_readings(spark.readStream.schema(readings.schema).parquet(landing), paths)
+        counts.append((len(kept), spark.read.parquet(paths.output).count()))
+    n = readings.dropDuplicates().count()
+    assert counts == [(0, n), (1, n)]
+    plan = joined[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "LocalRelation <empty>" in plan and "RDD" not in plan
+
+
 def test_predictions_count_once_in_any_order(spark):
     folder = data_dir("odd")
     outputs = tables.table(spark, folder, tables.SCORER_OUTPUTS)

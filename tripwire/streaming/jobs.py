@@ -7,7 +7,8 @@ twice, in whatever order the files arrive.
 
 Re-delivered rows are dropped against what the output already holds, not within
 a time limit: each micro-batch is deduplicated, then anti-joined with the stored
-rows of the days it touches, so old days cost nothing.  Below each day, a batch
+rows of the days it touches, so old days cost nothing.  Before anything is stored,
+a batch is read only once.  Below each day, a batch
 writes to a folder of its own id, so a retry replaces its own output and nothing
 else.
 """
@@ -59,14 +60,18 @@ def _run(writer, once: bool) -> StreamingQuery:
     return query
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def stored_rows(spark: SparkSession, output: str, schema: StructType, days: list[date | None] | None = None) -> DataFrame:
     """Rows that the batches of a stream have written, of some days or all; none before the first."""
     schema = StructType([*schema.fields, StructField("day", DateType()), StructField("batch", LongType())])
     folders = [output] if days is None else [f"{output}/day={day or '__HIVE_DEFAULT_PARTITION__'}" for day in days]
-    paths = [(folder, spark._jvm.org.apache.hadoop.fs.Path(folder)) for folder in folders]
-    written = [folder for folder, path in paths if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)]
+    written = [folder for folder in folders if is_written(spark, folder)]
     if not written:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)  # known as empty to the planner, which drops joins with it
     return spark.read.schema(schema).option("basePath", output).parquet(*written)
 
 
@@ -88,10 +93,11 @@ def append_new(
     schema = StructType([f for f in rows.schema.fields if f.name != "day"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
+        spark, days = batch.sparkSession, None
         try:
-            days = [r["day"] for r in batch.select("day").distinct().collect()]
+            if is_written(spark, paths.output):  # a first batch has no days to look up and is read only once
+                batch = batch.persist()
+                days = [r["day"] for r in batch.select("day").distinct().collect()]
             stored = stored_rows(spark, paths.output, schema, days).where(F.col("batch") != batch_id)
             seen = stored.select(*(F.col(k).alias(f"_seen_{k}") for k in keys))
             same = [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in keys]
